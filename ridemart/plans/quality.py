@@ -70,6 +70,7 @@ def plan_key_case_mismatches(users: DataFrame, subscriptions: DataFrame) -> Data
         users.select("user_id", "subscription_id")
         .join(small_ids, "subscription_id", "left_anti")
         .join(lowered, F.lower(F.col("subscription_id")) == F.col("lowered"), "left_semi")
+        .select("user_id", "subscription_id")
     )
 
 
