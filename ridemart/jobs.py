@@ -15,6 +15,7 @@ Pass other values for other runs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,10 @@ from ridemart.operators import cleaning, governance, joins
 from ridemart.plans import gold as gold_plans
 from ridemart.plans import pipeline, quality, reads, silver, views
 from ridemart.schemas import GOLD_TABLE, RAW_TABLES, SILVER_COLUMNS
-from ridemart.sources.tables import TableStore, read_raw_files
+from ridemart.sources.tables import TableStore, checkpoint_root, read_raw_files
+from ridemart.streaming import rentals as streams
+from ridemart.streaming.incremental import IncrementalGold
+from ridemart.streaming.ledger import ActivityLedger
 
 # Reference date of the example snapshot: "today" for its date filters.
 AS_OF = dt.date(2025, 1, 1)
@@ -468,3 +472,71 @@ def gold_consistency_check(
         _silver(spark, folder, _config(as_of)), log, tables, policies, subset_role, superset_role, *GOLD_SCHEMA_TABLE
     )
 
+
+
+# -- streaming and incremental refresh ------------------------------------------------
+
+
+def _run_key(folder: str) -> str:
+    """Short stable name for the state of jobs fed from ``folder``."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
+# The raw trip files of a folder, as a stream source sees them.
+RENTAL_FILES = streams.StreamSettings(file_glob="bike_rentals.parquet")
+
+
+def _dimensions(spark: SparkSession, folder: str, cfg: PipelineConfig) -> dict[str, DataFrame]:
+    return {n: silver.SILVER_BUILDS[n](_raw(spark, folder, n), cfg) for n in streams.DIMENSIONS}
+
+
+def streaming_silver_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Silver trips appended by a stream over the arriving raw trip files; returns what it committed.
+
+    The stream's table and checkpoint are kept per source folder, so calling
+    again resumes: files already committed are not read again.
+    """
+    key = _run_key(folder)
+    target = f"{TableStore(spark).location(ANALYTICS, 'silver_bike_rentals_stream')}/{key}"
+    query = streams.start_silver_stream(
+        spark,
+        folder,
+        target,
+        f"{checkpoint_root(spark)}/streams/silver_bike_rentals/{key}",
+        _config(as_of),
+        RENTAL_FILES,
+    )
+    query.awaitTermination()
+    return streams.read_silver_stream_output(spark, target)
+
+
+def streaming_gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Gold kept current by a stream over the arriving raw trip files, late trips included."""
+    cfg = _config(as_of)
+    key = _run_key(folder)
+    ledger = ActivityLedger(spark, f"{TableStore(spark).location(ANALYTICS, 'gold_daily_activity_stream')}/{key}")
+    query = streams.start_gold_stream(
+        spark,
+        folder,
+        _dimensions(spark, folder, cfg),
+        ledger,
+        f"{checkpoint_root(spark)}/streams/gold_daily_activity/{key}",
+        cfg,
+        RENTAL_FILES,
+    )
+    query.awaitTermination()
+    return ledger.gold()
+
+
+def gold_incremental_refresh(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, dates_per_run: int | None = None
+) -> DataFrame:
+    """Stored gold brought up to date from daily load batches; resumes after the last committed date.
+
+    Every pending load date is its own batch (with its own stored history
+    version); by default one run applies them all in a single pass.
+    """
+    cfg = _config(as_of)
+    root = f"{TableStore(spark).location(ANALYTICS, 'gold_daily_activity_incremental')}/{_run_key(folder)}"
+    job = IncrementalGold(spark, root, _dimensions(spark, folder, cfg), cfg)
+    return job.refresh(_raw(spark, folder, "bike_rentals"), dates_per_run=dates_per_run)

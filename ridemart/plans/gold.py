@@ -39,15 +39,18 @@ def trip_seconds(df: DataFrame) -> DataFrame:
     return df.withColumn("seconds", conv.elapsed_seconds(F.col("start_ts"), F.col("end_ts")))
 
 
-def joined_trips(silver: dict[str, DataFrame], normalize_user_plan_key: bool = False) -> DataFrame:
+def joined_trips(
+    silver: dict[str, DataFrame], normalize_user_plan_key: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every trip joined to its rider, plan, bike, start station and city.
 
     One row per matching combination (inner joins, duplicates multiply):
     ``activity_date``, ``city_name``, ``station_name``, ``bike_type``,
-    ``sub_name``, ``user_id``, ``duration_minutes``, ``seconds``.
+    ``sub_name``, ``user_id``, ``duration_minutes``, ``seconds``, then the
+    trip columns named in ``carry``.
     """
     trips = silver["bike_rentals"].select(
-        "user_id", "bike_id", "start_station_id", "start_ts", "end_ts", "duration_minutes"
+        "user_id", "bike_id", "start_station_id", "start_ts", "end_ts", "duration_minutes", *carry
     )
     riders = joins.rider_plans(silver["user_accounts"], silver["subscriptions"], normalize_user_plan_key)
     stations = joins.broadcast_if_small(
@@ -62,7 +65,7 @@ def joined_trips(silver: dict[str, DataFrame], normalize_user_plan_key: bool = F
         .join(bikes, "bike_id", "inner")
         .transform(trip_seconds)
         .withColumn("activity_date", conv.activity_day(F.col("start_ts")))
-        .select(*GOLD_KEYS, "user_id", "duration_minutes", "seconds")
+        .select(*GOLD_KEYS, "user_id", "duration_minutes", "seconds", *carry)
     )
 
 

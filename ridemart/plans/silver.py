@@ -9,6 +9,8 @@ whatever order Catalyst evaluates the filters in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,16 +110,19 @@ def parsed_rentals(raw: DataFrame, config: PipelineConfig | None = None) -> Data
     )
 
 
-def silver_bike_rentals(raw: DataFrame, config: PipelineConfig | None = None) -> DataFrame:
+def silver_bike_rentals(
+    raw: DataFrame, config: PipelineConfig | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Trips with parsed times and a duration; undated, short and reversed trips removed.
 
     Open trips (no end time) drop; repeated rows and repeated rental IDs stay.
+    ``carry`` names further input columns to keep after the published ones.
     """
     cfg = _cfg(config)
     return (
         parsed_rentals(raw, cfg)
         .transform(cleaning.keep_valid_trips, cfg.min_trip_minutes)
-        .transform(cleaning.project, SILVER_COLUMNS["bike_rentals"])
+        .transform(cleaning.project, [*SILVER_COLUMNS["bike_rentals"], *carry])
     )
 
 
