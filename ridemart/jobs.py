@@ -62,24 +62,24 @@ def scan_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     return _raw(spark, folder, "bike_rentals")
 
 
-def table_full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def table_full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Store silver cities twice over; the stored table holds one copy."""
     store = TableStore(spark)
-    rows = silver.silver_cities(_raw(spark, folder, "cities"), _config(as_of))
+    rows = silver.silver_cities(_raw(spark, folder, "cities"), _config(as_of, on_error))
     store.refresh(rows, ANALYTICS, "silver_cities")
     return store.refresh(rows, ANALYTICS, "silver_cities")
 
 
-def layout_key_lookup(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def layout_key_lookup(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Store silver trips bucketed by rental ID, with bloom filters on the lookup keys."""
-    cfg = _config(as_of)
+    cfg = _config(as_of, on_error)
     rows = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg)
     return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals", pipeline.rentals_layout(cfg))
 
 
-def layout_time_range(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def layout_time_range(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Store gold sorted by date then city."""
-    cfg = _config(as_of)
+    cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
     return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, pipeline.gold_layout(cfg))
 
@@ -193,33 +193,33 @@ def _store_silver(spark: SparkSession, name: str, df: DataFrame, cfg: PipelineCo
     return TableStore(spark).refresh(df, ANALYTICS, f"silver_{name}", pipeline.silver_layouts(cfg)[name])
 
 
-def silver_user_accounts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    cfg = _config(as_of)
+def silver_user_accounts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    cfg = _config(as_of, on_error)
     return _store_silver(spark, "user_accounts", silver.silver_user_accounts(_raw(spark, folder, "user_accounts"), cfg), cfg)
 
 
-def silver_subscriptions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    cfg = _config(as_of)
+def silver_subscriptions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    cfg = _config(as_of, on_error)
     return _store_silver(spark, "subscriptions", silver.silver_subscriptions(_raw(spark, folder, "subscriptions"), cfg), cfg)
 
 
-def silver_bikes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    cfg = _config(as_of)
+def silver_bikes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    cfg = _config(as_of, on_error)
     return _store_silver(spark, "bikes", silver.silver_bikes(_raw(spark, folder, "bikes"), cfg), cfg)
 
 
-def silver_bike_stations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    cfg = _config(as_of)
+def silver_bike_stations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    cfg = _config(as_of, on_error)
     return _store_silver(spark, "bike_stations", silver.silver_bike_stations(_raw(spark, folder, "bike_stations"), cfg), cfg)
 
 
-def silver_cities(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    cfg = _config(as_of)
+def silver_cities(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    cfg = _config(as_of, on_error)
     return _store_silver(spark, "cities", silver.silver_cities(_raw(spark, folder, "cities"), cfg), cfg)
 
 
-def silver_bike_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    cfg = _config(as_of)
+def silver_bike_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    cfg = _config(as_of, on_error)
     return _store_silver(spark, "bike_rentals", silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg), cfg)
 
 
@@ -231,31 +231,31 @@ def silver_bike_stations_signed(spark: SparkSession, folder: str, as_of: dt.date
 # -- joins ----------------------------------------------------------------------------
 
 
-def join_rentals_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    s = _silver(spark, folder, _config(as_of))
+def join_rentals_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    s = _silver(spark, folder, _config(as_of, on_error))
     return joins.with_user(s["bike_rentals"], s["user_accounts"]).select("rental_id", "user_id", "subscription_id")
 
 
-def join_users_subscriptions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    s = _silver(spark, folder, _config(as_of))
+def join_users_subscriptions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    s = _silver(spark, folder, _config(as_of, on_error))
     users = s["user_accounts"].select("user_id", "subscription_id")
     return joins.with_plan(users, s["subscriptions"]).select("user_id", "subscription_id", "sub_name")
 
 
-def join_rentals_bikes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    s = _silver(spark, folder, _config(as_of))
+def join_rentals_bikes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    s = _silver(spark, folder, _config(as_of, on_error))
     return joins.with_bike(s["bike_rentals"], s["bikes"]).select("rental_id", "bike_id", "bike_type")
 
 
-def join_rentals_stations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    s = _silver(spark, folder, _config(as_of))
+def join_rentals_stations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    s = _silver(spark, folder, _config(as_of, on_error))
     return joins.with_start_station(s["bike_rentals"], s["bike_stations"]).select(
         "rental_id", "start_station_id", "station_name", "city_id"
     )
 
 
-def join_stations_cities(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    s = _silver(spark, folder, _config(as_of))
+def join_stations_cities(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    s = _silver(spark, folder, _config(as_of, on_error))
     st = s["bike_stations"].select("station_id", "city_id")
     return joins.with_city(st, s["cities"]).select("station_id", "city_id", "city_name")
 
@@ -263,43 +263,45 @@ def join_stations_cities(spark: SparkSession, folder: str, as_of: dt.date = AS_O
 # -- gold and aggregates --------------------------------------------------------------
 
 
-def gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Flagship: daily activity per city, start station, bike type and plan, stored by date and city."""
-    cfg = _config(as_of)
+    cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
     return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, pipeline.gold_layout(cfg))
 
 
-def _joined(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
-    return gold_plans.joined_trips(_silver(spark, folder, _config(as_of)))
+def _joined(spark: SparkSession, folder: str, as_of: dt.date, on_error: str = "raise") -> DataFrame:
+    return gold_plans.joined_trips(_silver(spark, folder, _config(as_of, on_error)))
 
 
-def agg_total_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return gold_plans.activity(_joined(spark, folder, as_of), measures=["total_rentals"])
+def agg_total_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return gold_plans.activity(_joined(spark, folder, as_of, on_error), measures=["total_rentals"])
 
 
-def agg_average_duration(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return gold_plans.activity(_joined(spark, folder, as_of), measures=["average_duration_minutes"])
+def agg_average_duration(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return gold_plans.activity(_joined(spark, folder, as_of, on_error), measures=["average_duration_minutes"])
 
 
-def agg_unique_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return gold_plans.activity(_joined(spark, folder, as_of), measures=["unique_users"])
+def agg_unique_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return gold_plans.activity(_joined(spark, folder, as_of, on_error), measures=["unique_users"])
 
 
-def daily_rentals(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_plans.daily_rentals(silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config()))
+def daily_rentals(spark: SparkSession, folder: str, on_error: str = "raise") -> DataFrame:
+    return gold_plans.daily_rentals(
+        silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config(on_error=on_error))
+    )
 
 
-def city_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return gold_plans.city_daily_activity(_silver(spark, folder, _config(as_of)))
+def city_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return gold_plans.city_daily_activity(_silver(spark, folder, _config(as_of, on_error)))
 
 
-def gold_plan_key_normalized(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return gold_plans.gold_daily_activity(_silver(spark, folder, _config(as_of)), normalize_user_plan_key=True)
+def gold_plan_key_normalized(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return gold_plans.gold_daily_activity(_silver(spark, folder, _config(as_of, on_error)), normalize_user_plan_key=True)
 
 
-def approx_unique_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return gold_plans.approx_activity(_joined(spark, folder, as_of))
+def approx_unique_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return gold_plans.approx_activity(_joined(spark, folder, as_of, on_error))
 
 
 # -- reads ----------------------------------------------------------------------------
@@ -441,17 +443,17 @@ def validate_raw_values(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     return quality.validate_raw_values({n: _raw(spark, folder, n) for n in RAW_TABLES}, as_of)
 
 
-def layer_row_counts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def layer_row_counts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     raw = {n: _raw(spark, folder, n) for n in RAW_TABLES}
-    return quality.layer_row_counts(raw, silver.build_silver(raw, _config(as_of)))
+    return quality.layer_row_counts(raw, silver.build_silver(raw, _config(as_of, on_error)))
 
 
-def join_loss_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return quality.join_loss_report(_silver(spark, folder, _config(as_of)))
+def join_loss_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return quality.join_loss_report(_silver(spark, folder, _config(as_of, on_error)))
 
 
-def duplicate_dimension_keys(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return quality.duplicate_dimension_keys(_silver(spark, folder, _config(as_of)))
+def duplicate_dimension_keys(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    return quality.duplicate_dimension_keys(_silver(spark, folder, _config(as_of, on_error)))
 
 
 def station_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,11 +467,11 @@ def gold_consistency_check(
     folder: str,
     subset_role: str = "manager_lyon",
     superset_role: str = "marketing_user",
-    as_of: dt.date = AS_OF,
+    as_of: dt.date = AS_OF, on_error: str = "raise",
 ) -> DataFrame:
     log, tables, policies = _access(spark, folder)
     return quality.gold_consistency_check(
-        _silver(spark, folder, _config(as_of)), log, tables, policies, subset_role, superset_role, *GOLD_SCHEMA_TABLE
+        _silver(spark, folder, _config(as_of, on_error)), log, tables, policies, subset_role, superset_role, *GOLD_SCHEMA_TABLE
     )
 
 
@@ -490,7 +492,7 @@ def _dimensions(spark: SparkSession, folder: str, cfg: PipelineConfig) -> dict[s
     return {n: silver.SILVER_BUILDS[n](_raw(spark, folder, n), cfg) for n in streams.DIMENSIONS}
 
 
-def streaming_silver_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def streaming_silver_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Silver trips appended by a stream over the arriving raw trip files; returns what it committed.
 
     The stream's table and checkpoint are kept per source folder, so calling
@@ -503,16 +505,16 @@ def streaming_silver_rentals(spark: SparkSession, folder: str, as_of: dt.date =
         folder,
         target,
         f"{checkpoint_root(spark)}/streams/silver_bike_rentals/{key}",
-        _config(as_of),
+        _config(as_of, on_error),
         RENTAL_FILES,
     )
     query.awaitTermination()
     return streams.read_silver_stream_output(spark, target)
 
 
-def streaming_gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def streaming_gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Gold kept current by a stream over the arriving raw trip files, late trips included."""
-    cfg = _config(as_of)
+    cfg = _config(as_of, on_error)
     key = _run_key(folder)
     ledger = ActivityLedger(spark, f"{TableStore(spark).location(ANALYTICS, 'gold_daily_activity_stream')}/{key}")
     query = streams.start_gold_stream(
@@ -529,14 +531,14 @@ def streaming_gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.da
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, dates_per_run: int | None = None
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise", dates_per_run: int | None = None
 ) -> DataFrame:
     """Stored gold brought up to date from daily load batches; resumes after the last committed date.
 
     Every pending load date is its own batch (with its own stored history
     version); by default one run applies them all in a single pass.
     """
-    cfg = _config(as_of)
+    cfg = _config(as_of, on_error)
     root = f"{TableStore(spark).location(ANALYTICS, 'gold_daily_activity_incremental')}/{_run_key(folder)}"
     job = IncrementalGold(spark, root, _dimensions(spark, folder, cfg), cfg)
     return job.refresh(_raw(spark, folder, "bike_rentals"), dates_per_run=dates_per_run)

@@ -13,6 +13,18 @@ from importlib import resources
 
 PACKAGES = ("ridemart.plans", "ridemart.operators")
 
+# Queries whose result is, by design, that of another query: the stored,
+# streamed and incrementally refreshed forms of silver trips and of gold.
+SAME_RESULT = {
+    "full_refresh": "gold_daily_activity",
+    "layout_time_range": "gold_daily_activity",
+    "streaming_gold_daily_activity": "gold_daily_activity",
+    "gold_incremental_refresh": "gold_daily_activity",
+    "layout_key_lookup": "silver_bike_rentals",
+    "streaming_silver_rentals": "silver_bike_rentals",
+    "table_full_refresh": "silver_cities",
+}
+
 
 def reference_queries() -> dict[str, str]:
     """Map of query name to its reference SQL text."""
@@ -21,4 +33,7 @@ def reference_queries() -> dict[str, str]:
         for f in resources.files(pkg).iterdir():
             if f.name.endswith(".sql"):
                 out[f.name[: -len(".sql")]] = f.read_text(encoding="utf-8")
+    for name, same in SAME_RESULT.items():
+        if same in out:
+            out[name] = out[same]
     return out
