@@ -1,11 +1,14 @@
 """Column expressions that turn raw text into typed values.
 
 Each converter returns a :class:`Converted` pair: the lenient value (NULL for
-NULL input, for text that gives NULL by rule, and for malformed text) and a
-never-NULL flag telling whether the text was malformed. :func:`finish` turns
-the pair into the column a build publishes: in ``"raise"`` mode a malformed
-value fails the task with ``raise_error``; in ``"null"`` mode it stays NULL.
-The flag is also what :mod:`ridemart.operators.quality` counts before a build.
+NULL input, for text that gives NULL by rule, and for malformed text) and the
+condition under which a NULL value means the text was malformed. Its
+``malformed`` flag is what :mod:`ridemart.plans.quality` counts before a
+build. :func:`finish` turns the pair into the column a build publishes: in
+``"raise"`` mode a malformed value fails the task with ``raise_error``; in
+``"null"`` mode it stays NULL. The strict form refers to the conversion only
+once (``coalesce(value, when(shaped, raise_error))``), so a value that
+Catalyst copies into pushed-down filters is still converted once per copy.
 
 All of these are built-in expressions, so they run inside whole-stage codegen
 and never ship a row to Python. They do not depend on ``spark.sql.ansi.enabled``:
@@ -36,7 +39,12 @@ EURO_LABELS = ["EUR", "€", "Euro"]
 @dataclass(frozen=True)
 class Converted:
     value: Column
-    malformed: Column
+    shaped: Column
+
+    @property
+    def malformed(self) -> Column:
+        """Never NULL: the text had the shape of a value but did not convert."""
+        return _flag(self.shaped & self.value.isNull())
 
 
 def _flag(cond: Column) -> Column:
@@ -48,9 +56,7 @@ def finish(conv: Converted, on_error: str, what: str) -> Column:
     if on_error == "null":
         return conv.value
     if on_error == "raise":
-        return F.when(
-            conv.malformed, F.raise_error(F.lit(f"malformed value in {what}"))
-        ).otherwise(conv.value)
+        return F.coalesce(conv.value, F.when(conv.shaped, F.raise_error(F.lit(f"malformed value in {what}"))))
     raise ValueError(f"unknown on_error mode {on_error!r}")
 
 
@@ -68,7 +74,7 @@ def date_text(col: Column) -> Converted:
     """Calendar date of ``YYYY-MM-DD[ HH:MM:SS]`` text; the time is dropped."""
     shaped = col.rlike(DATE_TEXT_PATTERN)
     value = F.when(shaped, F.substring(col, 1, 10).try_cast("date"))
-    return Converted(value, _flag(col.isNotNull() & value.isNull()))
+    return Converted(value, col.isNotNull())
 
 
 def mixed_timestamp(col: Column) -> Converted:
@@ -82,7 +88,7 @@ def mixed_timestamp(col: Column) -> Converted:
     value = F.when(day_first, F.try_to_timestamp(col, F.lit(DAY_FIRST_PATTERN))).when(
         year_first, F.try_to_timestamp(col, F.lit(YEAR_FIRST_PATTERN))
     )
-    return Converted(value, _flag((day_first | year_first) & value.isNull()))
+    return Converted(value, day_first | year_first)
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:
@@ -102,7 +108,7 @@ def price_text(col: Column) -> Converted:
     """
     cleaned = F.translate(col, ",€ ", ".")
     value = cleaned.try_cast("decimal(10,2)")
-    return Converted(value, _flag(col.isNotNull() & value.isNull()))
+    return Converted(value, col.isNotNull())
 
 
 def currency_code(currency: Column, raw_price: Column) -> Column:
@@ -126,17 +132,16 @@ def coordinate_text(col: Column, keep_sign: bool = False) -> Converted:
     kept = F.regexp_replace(col, r"[^0-9,.]", "")
     has_digits_or_points = kept != F.lit("")
     unsigned = F.when(has_digits_or_points, F.translate(kept, ",", ".").try_cast("decimal(10,6)"))
-    malformed = _flag(has_digits_or_points & unsigned.isNull())
     if not keep_sign:
-        return Converted(unsigned, malformed)
+        return Converted(unsigned, has_digits_or_points)
     negative = F.ltrim(col).startswith("-")
-    return Converted(F.when(negative, -unsigned).otherwise(unsigned), malformed)
+    return Converted(F.when(negative, -unsigned).otherwise(unsigned), has_digits_or_points)
 
 
 def integer_text(col: Column) -> Converted:
     """Whole number written as text; no range check."""
     value = col.try_cast("int")
-    return Converted(value, _flag(col.isNotNull() & value.isNull()))
+    return Converted(value, col.isNotNull())
 
 
 def lower_key(col: Column) -> Column:

@@ -64,14 +64,16 @@ def keep_valid_trips(
 ) -> DataFrame:
     """Trips of at least ``min_minutes`` that do not end before they start.
 
-    A NULL at either end drops the trip; there is no upper bound.
+    A NULL at either end drops the trip; there is no upper bound. With a
+    minimum of zero or more the duration test implies the other two (a NULL
+    end gives a NULL duration, a reversed trip a negative one), so it is the
+    only test: Catalyst copies the parsed times into a pushed-down filter once
+    per reference, and fewer references mean fewer conversions per row.
     """
-    return df.where(
-        (F.col(minutes) >= F.lit(min_minutes))
-        & (F.col(end) >= F.col(start))
-        & F.col(start).isNotNull()
-        & F.col(end).isNotNull()
-    )
+    keep = F.col(minutes) >= F.lit(min_minutes)
+    if min_minutes < 0:
+        keep = keep & (F.col(end) >= F.col(start))
+    return df.where(keep)
 
 
 def cast_dates(df: DataFrame, columns: Sequence[str], on_error: str = "raise", guard: Column | None = None) -> DataFrame:
