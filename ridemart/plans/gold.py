@@ -128,16 +128,21 @@ def daily_rentals(silver_rentals: DataFrame) -> DataFrame:
     )
 
 
-def approx_activity(joined: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_activity(joined: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Gold groups with exact trips and an approximate distinct-rider count.
 
-    One aggregation stage with a HyperLogLog++ sketch per group instead of the
-    exact two-step count. ``relative_sd`` 0.01 keeps the estimate well within
-    5% of the exact count; it is clipped to [1, total_rentals].
+    One aggregation stage with an HLL sketch per group (Apache DataSketches,
+    ``hll_sketch_agg``) instead of the exact two-step count. The sketch counts
+    small groups in list mode, which is exact in practice, and switches to
+    HyperLogLog once a group grows: at ``lg_config_k`` 14 its relative
+    standard error is under 1%, far inside a 5% bound. (Spark's
+    ``approx_count_distinct`` has no small-set mode: two riders of a
+    two-rider group can share a register and count as one.) The estimate is
+    clipped to [1, total_rentals].
     """
     agg = joined.groupBy(*GOLD_KEYS).agg(
         F.count(F.lit(1)).alias("total_rentals"),
-        F.approx_count_distinct("user_id", relative_sd).alias("estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("estimate"),
     )
     return agg.select(
         *GOLD_KEYS,

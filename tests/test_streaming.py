@@ -100,3 +100,4 @@ def test_incremental_refresh_resumes_and_keeps_every_batch_state(spark, small_di
     # Rerunning committed batches leaves the same table.
     again.apply(raw, dates[-3:])
     assert spark_rows(again.gold()) == final
+
