@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ridemart.config import PipelineConfig
 from ridemart.operators import cleaning, governance, joins
 from ridemart.plans import gold as gold_plans
-from ridemart.plans import pipeline, quality, reads, silver, views
+from ridemart.plans import pipeline, quality, reads, silver, stations, views
 from ridemart.schemas import GOLD_TABLE, RAW_TABLES, SILVER_COLUMNS
 from ridemart.sources.tables import TableStore, checkpoint_root, read_raw_files
 from ridemart.streaming import rentals as streams
@@ -304,6 +304,12 @@ def approx_unique_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     return gold_plans.approx_activity(_joined(spark, folder, as_of, on_error))
 
 
+def station_flow_balance(spark: SparkSession, folder: str, on_error: str = "raise") -> DataFrame:
+    """Departures, arrivals and net flow per station and day, from silver trips."""
+    rentals = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config(on_error=on_error))
+    return stations.station_flow_balance(rentals)
+
+
 # -- reads ----------------------------------------------------------------------------
 
 
