@@ -7,6 +7,6 @@ Everything is expressed with DataFrame operations so that Catalyst plans it
 and the work is spread over the cluster.
 """
 
-from ridemart.config import PipelineConfig
+from ridemart.config import RunConfig
 
-__all__ = ["PipelineConfig"]
+__all__ = ["RunConfig"]

@@ -9,8 +9,8 @@ ON_ERROR_MODES = ("raise", "null")
 
 
 @dataclass(frozen=True)
-class PipelineConfig:
-    """Settings of one pipeline run.
+class RunConfig:
+    """Settings of one run of the jobs.
 
     as_of
         The date treated as "today" by the date filters. Resolve it once per
@@ -64,7 +64,7 @@ class PipelineConfig:
         if self.buckets < 1:
             raise ValueError("buckets must be positive")
 
-    def resolved(self) -> PipelineConfig:
+    def resolved(self) -> RunConfig:
         """The same settings with ``as_of`` fixed to a date."""
         if self.as_of is not None:
             return self

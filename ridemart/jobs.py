@@ -21,10 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.config import PipelineConfig
+from ridemart.config import RunConfig
 from ridemart.operators import cleaning, governance, joins
 from ridemart.plans import gold as gold_plans
-from ridemart.plans import pipeline, quality, reads, silver, stations, views
+from ridemart.plans import quality, reads, refresh, silver, stations, views
 from ridemart.schemas import GOLD_TABLE, RAW_TABLES, SILVER_COLUMNS
 from ridemart.sources.tables import TableStore, checkpoint_root, read_raw_files
 from ridemart.streaming import rentals as streams
@@ -38,15 +38,15 @@ ANALYTICS = "analytics"
 GOLD_SCHEMA_TABLE = (ANALYTICS, GOLD_TABLE)
 
 
-def _config(as_of: dt.date = AS_OF, on_error: str = "raise", **kw) -> PipelineConfig:
-    return PipelineConfig(as_of=as_of, on_error=on_error, analytics_namespace=ANALYTICS, **kw)
+def _config(as_of: dt.date = AS_OF, on_error: str = "raise", **kw) -> RunConfig:
+    return RunConfig(as_of=as_of, on_error=on_error, analytics_namespace=ANALYTICS, **kw)
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_raw_files(spark, folder, name)
 
 
-def _silver(spark: SparkSession, folder: str, cfg: PipelineConfig) -> dict[str, DataFrame]:
+def _silver(spark: SparkSession, folder: str, cfg: RunConfig) -> dict[str, DataFrame]:
     return silver.build_silver({n: _raw(spark, folder, n) for n in RAW_TABLES}, cfg)
 
 
@@ -74,20 +74,20 @@ def layout_key_lookup(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
     """Store silver trips bucketed by rental ID, with bloom filters on the lookup keys."""
     cfg = _config(as_of, on_error)
     rows = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg)
-    return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals", pipeline.rentals_layout(cfg))
+    return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals", refresh.rentals_layout(cfg))
 
 
 def layout_time_range(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Store gold sorted by date then city."""
     cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
-    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, pipeline.gold_layout(cfg))
+    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg))
 
 
 def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """The whole job: six stored silver tables, then stored gold built from them."""
     raw = {n: _raw(spark, folder, n) for n in RAW_TABLES}
-    return pipeline.refresh_all(spark, raw, _config(as_of, on_error))
+    return refresh.refresh_all(spark, raw, _config(as_of, on_error))
 
 
 # -- projections and filters -----------------------------------------------------------
@@ -189,8 +189,8 @@ def activity_day(spark: SparkSession, folder: str) -> DataFrame:
 # -- silver tables --------------------------------------------------------------------
 
 
-def _store_silver(spark: SparkSession, name: str, df: DataFrame, cfg: PipelineConfig) -> DataFrame:
-    return TableStore(spark).refresh(df, ANALYTICS, f"silver_{name}", pipeline.silver_layouts(cfg)[name])
+def _store_silver(spark: SparkSession, name: str, df: DataFrame, cfg: RunConfig) -> DataFrame:
+    return TableStore(spark).refresh(df, ANALYTICS, f"silver_{name}", refresh.silver_layouts(cfg)[name])
 
 
 def silver_user_accounts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
@@ -267,7 +267,7 @@ def gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     """Flagship: daily activity per city, start station, bike type and plan, stored by date and city."""
     cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
-    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, pipeline.gold_layout(cfg))
+    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg))
 
 
 def _joined(spark: SparkSession, folder: str, as_of: dt.date, on_error: str = "raise") -> DataFrame:
@@ -494,7 +494,7 @@ def _run_key(folder: str) -> str:
 RENTAL_FILES = streams.StreamSettings(file_glob="bike_rentals.parquet")
 
 
-def _dimensions(spark: SparkSession, folder: str, cfg: PipelineConfig) -> dict[str, DataFrame]:
+def _dimensions(spark: SparkSession, folder: str, cfg: RunConfig) -> dict[str, DataFrame]:
     return {n: silver.SILVER_BUILDS[n](_raw(spark, folder, n), cfg) for n in streams.DIMENSIONS}
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemart.config import PipelineConfig
+from ridemart.config import RunConfig
 from ridemart.plans import gold as gold_plans
 from ridemart.plans import quality
 from ridemart.plans.silver import build_silver
@@ -23,7 +23,7 @@ from ridemart.schemas import GOLD_TABLE, RAW_TABLES, silver_table_name
 from ridemart.sources.tables import KeyLayout, Layout, TableStore, TimeLayout, read_raw_table
 
 
-def silver_layouts(config: PipelineConfig) -> dict[str, Layout]:
+def silver_layouts(config: RunConfig) -> dict[str, Layout]:
     """How each silver table is stored, for its lookups and joins."""
     return {
         "user_accounts": KeyLayout("user_id"),
@@ -35,12 +35,12 @@ def silver_layouts(config: PipelineConfig) -> dict[str, Layout]:
     }
 
 
-def rentals_layout(config: PipelineConfig) -> KeyLayout:
+def rentals_layout(config: RunConfig) -> KeyLayout:
     """Trips bucketed and sorted by ``rental_id``; bloom filters on the lookup keys."""
     return KeyLayout("rental_id", ("user_id", "bike_id", "start_station_id"), buckets=config.buckets)
 
 
-def gold_layout(config: PipelineConfig) -> TimeLayout:
+def gold_layout(config: RunConfig) -> TimeLayout:
     """Gold sorted by ``activity_date`` then ``city_name``, for dashboard slices."""
     return TimeLayout("activity_date", ("city_name",), partition_by=config.gold_partition_by)
 
@@ -48,7 +48,7 @@ def gold_layout(config: PipelineConfig) -> TimeLayout:
 def refresh_all(
     spark: SparkSession,
     raw: dict[str, DataFrame] | None = None,
-    config: PipelineConfig | None = None,
+    config: RunConfig | None = None,
     store: TableStore | None = None,
 ) -> DataFrame:
     """Rebuild the six silver tables and gold; return the stored gold table.
@@ -59,7 +59,7 @@ def refresh_all(
     reaches a conversion fails the run; with ``validate_first`` it fails
     before anything is written.
     """
-    cfg = (config or PipelineConfig()).resolved()
+    cfg = (config or RunConfig()).resolved()
     store = store or TableStore(spark, cfg.warehouse)
     if raw is None:
         raw = {name: read_raw_table(spark, cfg.raw_namespace, name) for name in RAW_TABLES}

@@ -14,17 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.config import PipelineConfig
+from ridemart.config import RunConfig
 from ridemart.functions import conversions as conv
 from ridemart.operators import cleaning
 from ridemart.schemas import REQUIRED_KEYS, SILVER_COLUMNS
 
 
-def _cfg(config: PipelineConfig | None) -> PipelineConfig:
-    return (config or PipelineConfig()).resolved()
+def _cfg(config: RunConfig | None) -> RunConfig:
+    return (config or RunConfig()).resolved()
 
 
-def silver_user_accounts(raw: DataFrame, config: PipelineConfig | None = None) -> DataFrame:
+def silver_user_accounts(raw: DataFrame, config: RunConfig | None = None) -> DataFrame:
     """Registered riders with an ID and an email; birthdate cleaned, email withheld.
 
     Kept: ``user_id`` and ``email`` present (an empty email passes) and a
@@ -47,7 +47,7 @@ def silver_user_accounts(raw: DataFrame, config: PipelineConfig | None = None) -
     )
 
 
-def silver_subscriptions(raw: DataFrame, config: PipelineConfig | None = None) -> DataFrame:
+def silver_subscriptions(raw: DataFrame, config: RunConfig | None = None) -> DataFrame:
     """Plans with a lower-case ID, numeric price, standard currency and typed dates.
 
     The currency rule reads the raw price text, so it runs before the price is
@@ -65,7 +65,7 @@ def silver_subscriptions(raw: DataFrame, config: PipelineConfig | None = None) -
     )
 
 
-def silver_bikes(raw: DataFrame, config: PipelineConfig | None = None) -> DataFrame:
+def silver_bikes(raw: DataFrame, config: RunConfig | None = None) -> DataFrame:
     """Bikes with an ID and a typed commissioning date, whatever their status."""
     cfg = _cfg(config)
     has_id = F.col(REQUIRED_KEYS["bikes"]).isNotNull()
@@ -76,7 +76,7 @@ def silver_bikes(raw: DataFrame, config: PipelineConfig | None = None) -> DataFr
     )
 
 
-def silver_bike_stations(raw: DataFrame, config: PipelineConfig | None = None) -> DataFrame:
+def silver_bike_stations(raw: DataFrame, config: RunConfig | None = None) -> DataFrame:
     """Stations with an ID, numeric coordinates and an integer capacity.
 
     With ``keep_sign`` a leading minus on a coordinate is kept; by default
@@ -92,14 +92,14 @@ def silver_bike_stations(raw: DataFrame, config: PipelineConfig | None = None) -
     )
 
 
-def silver_cities(raw: DataFrame, config: PipelineConfig | None = None) -> DataFrame:
+def silver_cities(raw: DataFrame, config: RunConfig | None = None) -> DataFrame:
     """Cities with an ID, values unchanged."""
     return raw.transform(cleaning.require_not_null, [REQUIRED_KEYS["cities"]]).transform(
         cleaning.project, SILVER_COLUMNS["cities"]
     )
 
 
-def parsed_rentals(raw: DataFrame, config: PipelineConfig | None = None) -> DataFrame:
+def parsed_rentals(raw: DataFrame, config: RunConfig | None = None) -> DataFrame:
     """Trips with an ID, times parsed and duration derived, before the trip filter."""
     cfg = _cfg(config)
     has_id = F.col(REQUIRED_KEYS["bike_rentals"]).isNotNull()
@@ -111,7 +111,7 @@ def parsed_rentals(raw: DataFrame, config: PipelineConfig | None = None) -> Data
 
 
 def silver_bike_rentals(
-    raw: DataFrame, config: PipelineConfig | None = None, carry: Sequence[str] = ()
+    raw: DataFrame, config: RunConfig | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Trips with parsed times and a duration; undated, short and reversed trips removed.
 
@@ -136,7 +136,7 @@ SILVER_BUILDS = {
 }
 
 
-def build_silver(raw: dict[str, DataFrame], config: PipelineConfig | None = None) -> dict[str, DataFrame]:
+def build_silver(raw: dict[str, DataFrame], config: RunConfig | None = None) -> dict[str, DataFrame]:
     """All six silver tables, keyed by raw table name."""
     cfg = _cfg(config)
     return {name: build(raw[name], cfg) for name, build in SILVER_BUILDS.items()}

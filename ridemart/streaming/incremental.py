@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.config import PipelineConfig
+from ridemart.config import RunConfig
 from ridemart.plans import gold as gold_plans
 from ridemart.plans import silver
 from ridemart.sources.tables import path_exists
@@ -53,10 +53,10 @@ class IncrementalGold:
     spark: SparkSession
     root: str
     dimensions: dict[str, DataFrame]
-    config: PipelineConfig | None = None
+    config: RunConfig | None = None
 
     def __post_init__(self) -> None:
-        self.config = (self.config or PipelineConfig()).resolved()
+        self.config = (self.config or RunConfig()).resolved()
         self.ledger = ActivityLedger(self.spark, self.root, tag=LOAD_DATE, keep_history=True)
 
     @property

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemart.config import PipelineConfig
+from ridemart.config import RunConfig
 from ridemart.plans import gold as gold_plans
 from ridemart.plans import silver
 from ridemart.schemas import RAW_SCHEMAS, SILVER_COLUMNS
@@ -73,11 +73,11 @@ def start_silver_stream(
     source: str,
     target: str,
     checkpoint: str,
-    config: PipelineConfig | None = None,
+    config: RunConfig | None = None,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
     """Append the silver trips of arriving raw rows to the Parquet table at ``target``."""
-    cfg = (config or PipelineConfig()).resolved()
+    cfg = (config or RunConfig()).resolved()
     cleaned = silver.silver_bike_rentals(read_raw_rentals_stream(spark, source, settings), cfg)
     writer = (
         cleaned.writeStream.format("parquet")
@@ -99,7 +99,7 @@ def start_gold_stream(
     dimensions: dict[str, DataFrame],
     ledger: ActivityLedger,
     checkpoint: str,
-    config: PipelineConfig | None = None,
+    config: RunConfig | None = None,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
     """Keep ``ledger``'s gold current from arriving raw trip rows.
@@ -107,7 +107,7 @@ def start_gold_stream(
     ``dimensions`` maps the five dimension names to their silver tables
     (ideally the stored ones, which are read once per micro-batch).
     """
-    cfg = (config or PipelineConfig()).resolved()
+    cfg = (config or RunConfig()).resolved()
     missing = set(DIMENSIONS) - set(dimensions)
     if missing:
         raise ValueError(f"missing dimensions: {sorted(missing)}")
