@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridemart.llm import decontamination, nearest_neighbours, quality, source_mixing, toxicity
+from ridemart.llm import decontamination, near_duplicates as duplicates, nearest_neighbours, quality, repeated_bytes as repeats, source_mixing, toxicity
 from ridemart.llm import token_counts as tokens
 
 
@@ -42,3 +43,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     return quality.quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return duplicates.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
