@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemart.llm.bitmaps import bitmap_of, may_hold
 from ridemart.llm.hashing import LETTERS_AND_DIGITS, Words, grams, sliding, slices
+from ridemart.llm.spans import SPANS, covered, merged_spans
 from ridemart.llm.storage import Workspace, broadcast_if_fits
 
 WINDOW = 10
 GRAM = 5
 SPAN = WINDOW - GRAM + 1
-FILTER_WORDS = 1 << 18
 PRINTS = "fingerprint bigint, start int, windows array<bigint>, width int"
 
 
@@ -91,21 +92,6 @@ def print_rows(texts: DataFrame, short_widths: list[int], bitmap=None) -> DataFr
     return texts.mapInArrow(run, f"id {kind}, n_words bigint, prints array<struct<{PRINTS.replace(' ', ':').replace(',:', ',')}>>")
 
 
-def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(64 * FILTER_WORDS - 1)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-
-
-def bitmap_of(prints: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that holds every fingerprint; other hashes pass it only by chance."""
-    at = F.col("fingerprint").bitwiseAND(F.lit(64 * FILTER_WORDS - 1))
-    words = prints.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(fingerprint & 63))")).alias("bits"))
-    found = words.toPandas()
-    bits = np.zeros(FILTER_WORDS, dtype=np.uint64)
-    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return bits
-
-
 def benchmark_overlap(
     documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
@@ -117,43 +103,35 @@ def benchmark_overlap(
     inside any occurrence of a window, n_items the benchmark items whose windows occur; items_sha256 is the
     lowercase SHA-256 of their IDs, sorted as strings and joined by commas. `spans` lists the maximal hit runs as
     (start, end) in words. Null and wordless texts have no words and hit nothing; benchmark rows without words
-    match nothing, and repeated rows count once. Document IDs are taken to be unique.
+    match nothing, and repeated rows count once. Repeated documents each keep their row.
     """
     spark = documents.sparkSession
     work = Workspace(spark, "decontamination")
     items = work.save(print_rows(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), []).select("id", F.explode("prints").alias("p")).select("id", "p.*"))
     widths = sorted(row.width for row in items.filter(F.col("width") < WINDOW).select("width").distinct().collect())
-    bitmap = spark.sparkContext.broadcast(bitmap_of(items))
+    bitmap = spark.sparkContext.broadcast(bitmap_of(items.select("fingerprint")))
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = work.save(print_rows(texts, widths, bitmap))
+    marked = work.save(print_rows(texts, widths, bitmap).withColumn("row", F.monotonically_increasing_id()))
 
     # One row per distinct window around a fingerprint, so that repeated benchmark text doesn't multiply hits.
     known = work.save(
         items.select("id", "fingerprint", "width", F.posexplode("windows").alias("before", "window"))
         .filter("window != 0").groupBy("fingerprint", "width", "before", "window").agg(F.collect_set(F.col("id").cast("string")).alias("items"))
     )
-    seen = marked.select("id", F.explode("prints").alias("p")).select("id", "p.*").select("id", "fingerprint", "width", "start", F.posexplode("windows").alias("before", "window")).filter("window != 0")
+    seen = marked.select("row", F.explode("prints").alias("p")).select("row", "p.*").select("row", "fingerprint", "width", "start", F.posexplode("windows").alias("before", "window")).filter("window != 0")
     hits = seen.join(broadcast_if_fits(known, 256), ["fingerprint", "width", "before", "window"])
     first = F.col("start") - F.col("before")
-    by_document = hits.groupBy("id").agg(
-        F.sort_array(F.collect_set(F.struct(first.alias("start"), (first + F.col("width")).alias("end")))).alias("runs"),
+    by_document = hits.groupBy("row").agg(
+        merged_spans(F.collect_set(F.struct(first.alias("start"), (first + F.col("width")).alias("end")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    merged = F.aggregate(
-        "runs", F.expr("cast(array() as array<struct<start:int,end:int>>)"),
-        lambda done, run: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= run["start"]),
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], run["end"]).alias("end")))),
-        ).otherwise(F.concat(done, F.array(run))),
-    )
-    spans = by_document.select("id", "items", merged.alias("spans"))
-    return marked.select("id", "n_words").join(spans, "id", "left").select(
+    return marked.select("row", "id", "n_words").join(by_document, "row", "left").select(
         F.col("id").alias("doc_id"),
         "n_words",
-        F.coalesce(F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]), F.lit(0)).cast("bigint").alias("n_hit"),
+        F.coalesce(covered("spans"), F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")).cast("binary"), 256).alias("items_sha256"),
         F.col("spans").isNotNull().alias("contaminated"),
-        F.coalesce("spans", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("spans"),
+        F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"),
     )

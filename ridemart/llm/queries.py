@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.llm import decontamination, near_duplicates as duplicates, nearest_neighbours, quality, repeated_bytes as repeats, source_mixing, toxicity
+from ridemart.llm import decontamination, language_model, nearest_neighbours, quality, repeated_passages, source_mixing, toxicity
+from ridemart.llm import near_duplicates as duplicates
+from ridemart.llm import repeated_bytes as repeats
 from ridemart.llm import token_counts as tokens
 
 
@@ -45,6 +47,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of every document that other documents hold too, word for word or nearly so."""
+    return repeated_passages.near_duplicate_passages(table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return duplicates.near_duplicate_classes(table(spark, folder, "documents"))
@@ -52,5 +59,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
-    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    found = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a suffix tree and under single-word counts."""
+    return language_model.language_model_scores(table(spark, folder, "documents"))

@@ -106,6 +106,8 @@ def surroundings(documents: DataFrame, runs: DataFrame) -> DataFrame:
             for id_, text, spans in zip(*(batch.column(name).to_pylist() for name in ("id", "text", "runs")), strict=True):
                 for span in spans:
                     cut = text[span["first"] : span["last"] + LENGTH]
+                    if len(cut) < LENGTH:  # another text under the same ID
+                        continue
                     places = [None]
                     if span["many"]:
                         data = np.frombuffer(cut, dtype=np.uint8)
@@ -192,23 +194,26 @@ def repeated_spans(documents: DataFrame, work: Workspace) -> DataFrame:
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, and `kept`, the bytes that remain.
+    """The documents with n_bytes, n_removed, n_spans, and `kept`, the bytes that remain of the text, for the text.
 
     Removed is every byte covered by a 200-byte string of the same text that also starts anywhere else, in this or
     another document; overlapping occurrences count, and all of them go. Matches never cross documents. n_spans
     counts maximal removed runs. With `whole_characters`, characters cut in two are dropped from `kept` as well.
-    A null text counts as empty; texts under 200 bytes stay whole. IDs are taken to be unique and not null.
+    A null text counts as empty; texts under 200 bytes stay whole, and so do rows without an ID. IDs are taken to
+    be unique. Columns of the four new names are replaced.
     """
     work = Workspace(documents.sparkSession, "repeated-bytes")
-    texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = repeated_spans(texts, work)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    found = repeated_spans(documents.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text")), work)
+    others = [c for c in documents.columns if c not in (text_col, "n_bytes", "n_removed", "n_spans", "kept")]
+    carried = documents.select(F.struct(*others).alias("row"), F.col(id_col).cast("bigint").alias("id"), text.cast("binary").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 text, kept, done, removed, n = text.as_py(), [], 0, 0, 0
-                for start, end in sorted((span["start"], span["end"]) for span in spans or ()):
+                for start, end in sorted((span["start"], min(span["end"], len(text))) for span in spans or ()):
                     if start > done or not n:
                         kept.append(text[done:start])
                         n, removed, done = n + 1, removed + end - start, end
@@ -218,7 +223,8 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 rows.append((len(text), removed, n, rest.decode(errors="ignore").encode() if whole_characters else rest))
             columns = zip(*rows, strict=True) if rows else ((),) * 4
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.select("id", F.col("text").cast("binary").alias("text")).join(broadcast_if_fits(found, 160), "id", "left")
-    return joined.select("id", "text", "spans").mapInArrow(run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    joined = carried.join(broadcast_if_fits(found, 160), "id", "left").select("row", "text", "spans")
+    kind = carried.schema["row"].dataType.simpleString()
+    return joined.mapInArrow(run, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
