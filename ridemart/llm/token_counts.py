@@ -9,20 +9,24 @@ only each task's bounded list of frequent ones is merged.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Letters, numbers and white space whose class every Unicode version agrees on. Texts with characters beyond
+#: these and common punctuation go to the tokenizer whole.
+LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏΑ-ΡΣ-ωА-я", "0-9²³¹¼-¾", r"\t\n\r "
+SETTLED = re.compile(r"[\t\n\r\x20-\x7e¡-ɏΑ-ΡΣ-ωА-я‐-‧]*")
 #: How a byte-level BPE splits a text into the pieces that it encodes one by one.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters whose class every Unicode version agrees on; texts with others go to the tokenizer whole.
-SETTLED = regex.compile(r"[\t\n\r\x20-\x7e¡-ɏΑ-ΡΣ-ωА-я‐-‧]*")
+PIECES = re.compile(
+    rf" ?[{LETTERS}]+| ?[{NUMBERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[^{SPACES}{LETTERS}{NUMBERS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
 CACHED_PIECES = 600_000
 
 
