@@ -17,9 +17,9 @@ def balanced_accuracy(scored, labels, column):
     return sum(sum(rate) / len(rate) for rate in rates) / 2
 
 
-@pytest.mark.parametrize(("operator", "column", "least"), [(toxicity, "toxic", 0.9), (quality, "quality", 0.75)])
+@pytest.mark.parametrize(("operator", "column", "least"), [(toxicity, "toxic", 0.9), (quality, "quality", 0.9)])
 def test_held_out_documents_are_told_apart(spark, operator, column, least):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     scored = operator(docs, labels)
     assert scored.count() == docs.count()
