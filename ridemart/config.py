@@ -25,9 +25,6 @@ class RunConfig:
         their plan (the plain rule lower-cases the plans only).
     raw_namespace, analytics_namespace
         Catalog databases of the inputs and of the derived tables.
-    buckets
-        Bucket count of the tables stored for key lookups and joins. Size it so
-        that one bucket of the trip table fits a task comfortably.
     min_trip_minutes
         Shortest trip kept in silver.
     served_scopes
@@ -51,7 +48,6 @@ class RunConfig:
     normalize_user_plan_key: bool = False
     raw_namespace: str = "raw"
     analytics_namespace: str = "analytics"
-    buckets: int = 8
     min_trip_minutes: float = 2.0
     served_scopes: tuple[str, ...] = field(default=("France",))
     warehouse: str | None = None
@@ -61,8 +57,6 @@ class RunConfig:
     def __post_init__(self) -> None:
         if self.on_error not in ON_ERROR_MODES:
             raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {self.on_error!r}")
-        if self.buckets < 1:
-            raise ValueError("buckets must be positive")
 
     def resolved(self) -> RunConfig:
         """The same settings with ``as_of`` fixed to a date."""

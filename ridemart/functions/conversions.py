@@ -145,8 +145,12 @@ def integer_text(col: Column) -> Converted:
 
 
 def lower_key(col: Column) -> Column:
-    """Lower-case a key letter by letter, without trimming."""
-    return F.lower(col)
+    """Lower-case a key letter by letter, without trimming.
+
+    ``lower`` takes a Greek capital sigma by its place in the word and splits a
+    dotted capital I in two, so these are mapped before it.
+    """
+    return F.lower(F.translate(col, "\u03a3\u0130", "\u03c3i"))
 
 
 def cleaned_birthdate(

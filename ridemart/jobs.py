@@ -25,8 +25,8 @@ from ridemart.config import RunConfig
 from ridemart.operators import cleaning, governance, joins
 from ridemart.plans import gold as gold_plans
 from ridemart.plans import quality, reads, refresh, silver, stations, views
-from ridemart.schemas import GOLD_TABLE, RAW_TABLES, SILVER_COLUMNS
-from ridemart.sources.tables import TableStore, checkpoint_root, read_raw_files
+from ridemart.schemas import GOLD_TABLE, RAW_TABLES, SILVER_COLUMNS, silver_table_name
+from ridemart.sources.tables import TableStore, read_raw_files
 from ridemart.streaming import rentals as streams
 from ridemart.streaming.incremental import IncrementalGold
 from ridemart.streaming.ledger import ActivityLedger
@@ -46,6 +46,21 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_raw_files(spark, folder, name)
 
 
+def _source(folder: str, cfg: RunConfig) -> str:
+    """What a stored table was made from: the raw folder and the settings that change its rows."""
+    return f"{folder.rstrip('/')} as of {cfg.as_of}, on error {cfg.on_error}"
+
+
+def _stored(spark: SparkSession, folder: str, name: str, as_of: dt.date, on_error: str = "raise") -> DataFrame:
+    """A stored silver or gold table; it is built first unless it was last stored from this source."""
+    store = TableStore(spark)
+    if store.built_from(ANALYTICS, name) == _source(folder, _config(as_of, on_error)):
+        return store.read(ANALYTICS, name)
+    if name == GOLD_TABLE:
+        return gold_daily_activity(spark, folder, as_of, on_error)
+    return _store_silver(spark, folder, name.removeprefix("silver_"), as_of, on_error)
+
+
 def _silver(spark: SparkSession, folder: str, cfg: RunConfig) -> dict[str, DataFrame]:
     return silver.build_silver({n: _raw(spark, folder, n) for n in RAW_TABLES}, cfg)
 
@@ -67,27 +82,28 @@ def table_full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
     store = TableStore(spark)
     rows = silver.silver_cities(_raw(spark, folder, "cities"), _config(as_of, on_error))
     store.refresh(rows, ANALYTICS, "silver_cities")
-    return store.refresh(rows, ANALYTICS, "silver_cities")
+    return store.refresh(rows, ANALYTICS, "silver_cities", built_from=_source(folder, _config(as_of, on_error)))
 
 
 def layout_key_lookup(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    """Store silver trips bucketed by rental ID, with bloom filters on the lookup keys."""
+    """Store silver trips by start station and rental ID, with bloom filters on the other lookup keys."""
     cfg = _config(as_of, on_error)
     rows = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg)
-    return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals", refresh.rentals_layout(cfg))
+    return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals_by_station", refresh.TRIPS_BY_STATION, built_from=_source(folder, cfg))
 
 
 def layout_time_range(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Store gold sorted by date then city."""
     cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
-    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg))
+    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg), built_from=_source(folder, cfg))
 
 
 def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """The whole job: six stored silver tables, then stored gold built from them."""
     raw = {n: _raw(spark, folder, n) for n in RAW_TABLES}
-    return refresh.refresh_all(spark, raw, _config(as_of, on_error))
+    cfg = _config(as_of, on_error)
+    return refresh.refresh_all(spark, raw, cfg, built_from=_source(folder, cfg))
 
 
 # -- projections and filters -----------------------------------------------------------
@@ -189,38 +205,34 @@ def activity_day(spark: SparkSession, folder: str) -> DataFrame:
 # -- silver tables --------------------------------------------------------------------
 
 
-def _store_silver(spark: SparkSession, name: str, df: DataFrame, cfg: RunConfig) -> DataFrame:
-    return TableStore(spark).refresh(df, ANALYTICS, f"silver_{name}", refresh.silver_layouts(cfg)[name])
+def _store_silver(spark: SparkSession, folder: str, name: str, as_of: dt.date, on_error: str) -> DataFrame:
+    cfg = _config(as_of, on_error)
+    rows = silver.SILVER_BUILDS[name](_raw(spark, folder, name), cfg)
+    return refresh.store_silver(TableStore(spark), name, rows, cfg, _source(folder, cfg))
 
 
 def silver_user_accounts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    cfg = _config(as_of, on_error)
-    return _store_silver(spark, "user_accounts", silver.silver_user_accounts(_raw(spark, folder, "user_accounts"), cfg), cfg)
+    return _store_silver(spark, folder, "user_accounts", as_of, on_error)
 
 
 def silver_subscriptions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    cfg = _config(as_of, on_error)
-    return _store_silver(spark, "subscriptions", silver.silver_subscriptions(_raw(spark, folder, "subscriptions"), cfg), cfg)
+    return _store_silver(spark, folder, "subscriptions", as_of, on_error)
 
 
 def silver_bikes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    cfg = _config(as_of, on_error)
-    return _store_silver(spark, "bikes", silver.silver_bikes(_raw(spark, folder, "bikes"), cfg), cfg)
+    return _store_silver(spark, folder, "bikes", as_of, on_error)
 
 
 def silver_bike_stations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    cfg = _config(as_of, on_error)
-    return _store_silver(spark, "bike_stations", silver.silver_bike_stations(_raw(spark, folder, "bike_stations"), cfg), cfg)
+    return _store_silver(spark, folder, "bike_stations", as_of, on_error)
 
 
 def silver_cities(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    cfg = _config(as_of, on_error)
-    return _store_silver(spark, "cities", silver.silver_cities(_raw(spark, folder, "cities"), cfg), cfg)
+    return _store_silver(spark, folder, "cities", as_of, on_error)
 
 
 def silver_bike_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    cfg = _config(as_of, on_error)
-    return _store_silver(spark, "bike_rentals", silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg), cfg)
+    return _store_silver(spark, folder, "bike_rentals", as_of, on_error)
 
 
 def silver_bike_stations_signed(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -267,7 +279,7 @@ def gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     """Flagship: daily activity per city, start station, bike type and plan, stored by date and city."""
     cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
-    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg))
+    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg), built_from=_source(folder, cfg))
 
 
 def _joined(spark: SparkSession, folder: str, as_of: dt.date, on_error: str = "raise") -> DataFrame:
@@ -322,8 +334,7 @@ def gold_date_city_slice(
     as_of: dt.date = AS_OF,
 ) -> DataFrame:
     """The dashboard read: one city over a date range, from stored gold."""
-    stored = gold_daily_activity(spark, folder, as_of)
-    return reads.gold_date_city_slice(stored, from_date, to_date, city)
+    return reads.gold_date_city_slice(_stored(spark, folder, GOLD_TABLE, as_of), from_date, to_date, city)
 
 
 def rentals_in_time_range(
@@ -338,9 +349,9 @@ def rentals_in_time_range(
 
 
 def rentals_key_lookup(spark: SparkSession, folder: str, user_ids: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """Silver trips of the given riders, from the stored key layout."""
-    stored = layout_key_lookup(spark, folder)
-    return reads.rentals_key_lookup(stored, user_ids)
+    """Silver trips of the given riders; the filter reaches the raw scan, so only their trips are parsed."""
+    rentals = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config())
+    return reads.rentals_key_lookup(rentals, user_ids)
 
 
 # -- governance -----------------------------------------------------------------------
@@ -355,8 +366,17 @@ def effective_row_policies(spark: SparkSession, folder: str) -> DataFrame:
     return governance.effective_row_policies(_raw(spark, folder, "row_policies"))
 
 
-def _gold(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
-    return gold_plans.gold_daily_activity(_silver(spark, folder, _config(as_of)))
+def _gold(spark: SparkSession, folder: str, as_of: dt.date, on_error: str = "raise") -> DataFrame:
+    return _stored(spark, folder, GOLD_TABLE, as_of, on_error)
+
+
+def _named(spark: SparkSession, folder: str, schema: str, name: str, as_of: dt.date) -> DataFrame:
+    """The raw or derived table ``schema.name``."""
+    if schema == ANALYTICS and name in (GOLD_TABLE, *map(silver_table_name, RAW_TABLES)):
+        return _stored(spark, folder, name, as_of)
+    if schema == "raw" and name in RAW_TABLES:
+        return _raw(spark, folder, name)
+    raise ValueError(f"no such table: {schema}.{name}")
 
 
 def governed_read(
@@ -372,7 +392,7 @@ def governed_read(
     grants = governance.effective_grants(log, tables)
     if not governance.can_read(grants, role, schema, name):
         raise PermissionError(f"role {role!r} may not read {table}")
-    return governance.apply_row_policies(_gold(spark, folder, as_of), schema, name, role, policies, tables)
+    return governance.apply_row_policies(_named(spark, folder, schema, name, as_of), schema, name, role, policies, tables)
 
 
 def row_policy_filter(spark: SparkSession, folder: str, role: str = "manager_lyon", as_of: dt.date = AS_OF) -> DataFrame:
@@ -476,22 +496,17 @@ def gold_consistency_check(
     as_of: dt.date = AS_OF, on_error: str = "raise",
 ) -> DataFrame:
     log, tables, policies = _access(spark, folder)
-    return quality.gold_consistency_check(
-        _silver(spark, folder, _config(as_of, on_error)), log, tables, policies, subset_role, superset_role, *GOLD_SCHEMA_TABLE
-    )
-
-
+    gold = _gold(spark, folder, as_of, on_error)
+    seen = [governance.read_as(gold, role, *GOLD_SCHEMA_TABLE, log, tables, policies) for role in (subset_role, superset_role)]
+    return quality.gold_consistency_check(gold, _joined(spark, folder, as_of, on_error), *seen)
 
 # -- streaming and incremental refresh ------------------------------------------------
 
 
-def _run_key(folder: str) -> str:
-    """Short stable name for the state of jobs fed from ``folder``."""
-    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-
-
-# The raw trip files of a folder, as a stream source sees them.
-RENTAL_FILES = streams.StreamSettings(file_glob="bike_rentals.parquet")
+def _state(spark: SparkSession, folder: str, name: str, cfg: RunConfig) -> str:
+    """Folder of a continuous job's output and progress, one for each source and its settings."""
+    key = hashlib.sha1(_source(folder, cfg).encode()).hexdigest()[:12]
+    return f"{TableStore(spark).location(ANALYTICS, name)}/{key}"
 
 
 def _dimensions(spark: SparkSession, folder: str, cfg: RunConfig) -> dict[str, DataFrame]:
@@ -501,50 +516,36 @@ def _dimensions(spark: SparkSession, folder: str, cfg: RunConfig) -> dict[str, D
 def streaming_silver_rentals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Silver trips appended by a stream over the arriving raw trip files; returns what it committed.
 
-    The stream's table and checkpoint are kept per source folder, so calling
-    again resumes: files already committed are not read again.
+    The stream's table and its progress are kept side by side, so calling again
+    resumes: files already committed are not read again.
     """
-    key = _run_key(folder)
-    target = f"{TableStore(spark).location(ANALYTICS, 'silver_bike_rentals_stream')}/{key}"
-    query = streams.start_silver_stream(
-        spark,
-        folder,
-        target,
-        f"{checkpoint_root(spark)}/streams/silver_bike_rentals/{key}",
-        _config(as_of, on_error),
-        RENTAL_FILES,
-    )
-    query.awaitTermination()
-    return streams.read_silver_stream_output(spark, target)
+    cfg = _config(as_of, on_error)
+    state = _state(spark, folder, "silver_bike_rentals_stream", cfg)
+    source = f"{folder.rstrip('/')}/bike_rentals.parquet"
+    streams.start_silver_stream(spark, source, f"{state}/rows", f"{state}/progress", cfg).awaitTermination()
+    return streams.read_silver_stream_output(spark, f"{state}/rows")
 
 
 def streaming_gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Gold kept current by a stream over the arriving raw trip files, late trips included."""
     cfg = _config(as_of, on_error)
-    key = _run_key(folder)
-    ledger = ActivityLedger(spark, f"{TableStore(spark).location(ANALYTICS, 'gold_daily_activity_stream')}/{key}")
-    query = streams.start_gold_stream(
-        spark,
-        folder,
-        _dimensions(spark, folder, cfg),
-        ledger,
-        f"{checkpoint_root(spark)}/streams/gold_daily_activity/{key}",
-        cfg,
-        RENTAL_FILES,
-    )
-    query.awaitTermination()
+    state = _state(spark, folder, "gold_daily_activity_stream", cfg)
+    ledger = ActivityLedger(spark, state)
+    source = f"{folder.rstrip('/')}/bike_rentals.parquet"
+    dimensions = _dimensions(spark, folder, cfg)
+    streams.start_gold_stream(spark, source, dimensions, ledger, f"{state}/progress", cfg).awaitTermination()
     return ledger.gold()
 
 
 def gold_incremental_refresh(
     spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise", dates_per_run: int | None = None
 ) -> DataFrame:
-    """Stored gold brought up to date from daily load batches; resumes after the last committed date.
+    """Stored gold brought up to date from daily load batches; resumes with the last committed date.
 
     Every pending load date is its own batch (with its own stored history
     version); by default one run applies them all in a single pass.
     """
     cfg = _config(as_of, on_error)
-    root = f"{TableStore(spark).location(ANALYTICS, 'gold_daily_activity_incremental')}/{_run_key(folder)}"
+    root = _state(spark, folder, "gold_daily_activity_incremental", cfg)
     job = IncrementalGold(spark, root, _dimensions(spark, folder, cfg), cfg)
     return job.refresh(_raw(spark, folder, "bike_rentals"), dates_per_run=dates_per_run)

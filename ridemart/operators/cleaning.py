@@ -56,24 +56,20 @@ def drop_future(
 
 
 def keep_valid_trips(
-    df: DataFrame,
-    min_minutes: float = 2.0,
-    start: str = "start_ts",
-    end: str = "end_ts",
-    minutes: str = "duration_minutes",
+    df: DataFrame, min_minutes: float = 2.0, start: str = "start_ts", end: str = "end_ts"
 ) -> DataFrame:
     """Trips of at least ``min_minutes`` that do not end before they start.
 
-    A NULL at either end drops the trip; there is no upper bound. With a
-    minimum of zero or more the duration test implies the other two (a NULL
-    end gives a NULL duration, a reversed trip a negative one), so it is the
-    only test: Catalyst copies the parsed times into a pushed-down filter once
-    per reference, and fewer references mean fewer conversions per row.
+    A NULL at either end drops the trip; there is no upper bound. One test that
+    names each time once does all of this: Catalyst copies the parsed times
+    into a pushed-down filter once per reference, so fewer references mean
+    fewer conversions per row. A missing time counts as one impossibly far off
+    and not as NULL, so that a NULL at one end never spares the other end's
+    text from the strict conversion.
     """
-    keep = F.col(minutes) >= F.lit(min_minutes)
-    if min_minutes < 0:
-        keep = keep & (F.col(end) >= F.col(start))
-    return df.where(keep)
+    far = F.lit(10**15)
+    seconds = F.coalesce(F.unix_seconds(F.col(end)), -far) - F.coalesce(F.unix_seconds(F.col(start)), far)
+    return df.where(seconds >= F.lit(60.0 * max(min_minutes, 0)))
 
 
 def cast_dates(df: DataFrame, columns: Sequence[str], on_error: str = "raise", guard: Column | None = None) -> DataFrame:

@@ -175,7 +175,7 @@ def audit_schemas(requests: DataFrame, grants: DataFrame) -> DataFrame:
         "grantee", "table_schema", "privilege_type", F.lit(True).alias("held")
     )
     q = requests.where(F.col("table_name").isNull())
-    return q.join(held, ["grantee", "table_schema", "privilege_type"], "left").select(
+    return q.join(broadcast_if_small(held), ["grantee", "table_schema", "privilege_type"], "left").select(
         "request_id", "grantee", "table_schema", "privilege_type", F.coalesce("held", F.lit(False)).alias("held")
     )
 
@@ -184,7 +184,7 @@ def audit_tables(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Table-level questions: ``held`` true when that table privilege is in force."""
     held = grants.where(F.col("table_name").isNotNull()).select(*GRANT_KEY, F.lit(True).alias("held"))
     q = requests.where(F.col("table_name").isNotNull())
-    return q.join(held, GRANT_KEY, "left").select(
+    return q.join(broadcast_if_small(held), GRANT_KEY, "left").select(
         "request_id",
         "grantee",
         "table_schema",
@@ -196,7 +196,7 @@ def audit_tables(requests: DataFrame, grants: DataFrame) -> DataFrame:
 
 def decide_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Every request decided: a table access also needs USAGE on its schema."""
-    exact = grants.select(*GRANT_KEY, F.lit(True).alias("exact"))
+    exact = broadcast_if_small(grants.select(*GRANT_KEY, F.lit(True).alias("exact")))
     usage = grants.where(F.col("table_name").isNull() & (F.col("privilege_type") == "USAGE")).select(
         "grantee", "table_schema", F.lit(True).alias("usage")
     )
@@ -209,7 +209,7 @@ def decide_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
         & (r.privilege_type == exact.privilege_type),
         "left",
     ).select(r.request_id, r.grantee, r.table_schema, r.table_name, F.col("exact"))
-    decided = with_exact.join(usage, ["grantee", "table_schema"], "left")
+    decided = with_exact.join(broadcast_if_small(usage), ["grantee", "table_schema"], "left")
     allowed = F.coalesce(F.col("exact"), F.lit(False)) & (
         F.col("table_name").isNull() | F.coalesce(F.col("usage"), F.lit(False))
     )

@@ -4,7 +4,7 @@ All are single-column inner equi-joins: a NULL or unmatched key drops the
 left row and a key repeated on the right multiplies it. Keys compare exactly
 (no trimming, no case folding).
 
-Only dimensions whose row count has been checked against a bound are
+Only dimensions whose size in bytes has been checked against a bound are
 broadcast (:func:`broadcast_if_small`); anything larger goes through a
 shuffle join, which adaptive execution may still turn into a broadcast from
 runtime sizes, and whose skewed partitions it splits.
@@ -15,17 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast on our own initiative.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest table (in bytes) that is broadcast on our own initiative.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows take at most ``max_bytes``.
 
-    The count runs one small job over the dimension; a larger side is left to
-    the planner, so the broadcast never grows with the data unchecked.
+    One small job sums the rows' sizes; a larger side is left to the planner,
+    so the broadcast never grows with the data unchecked.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    width = F.lit(16 + 8 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    size = df.agg(F.sum(width.cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def with_user(rentals: DataFrame, users: DataFrame) -> DataFrame:

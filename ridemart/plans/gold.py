@@ -138,11 +138,13 @@ def approx_activity(joined: DataFrame, lg_config_k: int = 14) -> DataFrame:
     standard error is under 1%, far inside a 5% bound. (Spark's
     ``approx_count_distinct`` has no small-set mode: two riders of a
     two-rider group can share a register and count as one.) The estimate is
-    clipped to [1, total_rentals].
+    clipped to [1, total_rentals]. The estimate is read from a union, which unlike
+    a single sketch doesn't depend on the order in which riders were added.
     """
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
     agg = joined.groupBy(*GOLD_KEYS).agg(
         F.count(F.lit(1)).alias("total_rentals"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("estimate"),
+        F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("estimate"),
     )
     return agg.select(
         *GOLD_KEYS,

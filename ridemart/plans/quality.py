@@ -1,8 +1,8 @@
 """Data-quality reports over the raw, silver and gold layers.
 
 Each report is one Spark job over whole tables: per-table aggregates are
-unioned so that every input is scanned once, and nothing is iterated on the
-driver.
+unioned, and nothing is iterated on the driver. Plain row counts come from the
+Parquet footers.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import conversions as conv
-from ridemart.operators import governance, joins
+from ridemart.operators import joins
 from ridemart.operators.cleaning import all_present
-from ridemart.plans.gold import activity, joined_trips
-from ridemart.schemas import GOLD_KEYS, RAW_TABLES, REQUIRED_KEYS
+from ridemart.schemas import RAW_TABLES, REQUIRED_KEYS
 
 
 def out_of_scope_plans(subscriptions: DataFrame, served_scopes: Sequence[str]) -> DataFrame:
@@ -185,29 +184,34 @@ def join_loss_report(silver: dict[str, DataFrame]) -> DataFrame:
 
     Step 0 is the silver trip count; steps 1-5 join users, plans, bikes,
     start stations and cities. A count rises when a dimension key repeats.
+    Each dimension is reduced to the number of matches per key, so the trips
+    are read once and every step's count is a sum of products.
     """
+    one, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
+    plans = silver["subscriptions"].groupBy("subscription_id").agg(one.alias("plans"))
+    users = silver["user_accounts"].join(joins.broadcast_if_small(plans), "subscription_id", "left")
+    users = users.groupBy("user_id").agg(one.alias("users"), F.sum(F.coalesce("plans", none)).alias("subscribed"))
+    bikes = silver["bikes"].groupBy("bike_id").agg(one.alias("bikes"))
+    cities = silver["cities"].groupBy("city_id").agg(one.alias("cities"))
+    stations = silver["bike_stations"].join(joins.broadcast_if_small(cities), "city_id", "left")
+    stations = stations.groupBy(F.col("station_id").alias("start_station_id")).agg(
+        one.alias("stations"), F.sum(F.coalesce("cities", none)).alias("located")
+    )
     trips = silver["bike_rentals"].select("user_id", "bike_id", "start_station_id")
-    steps = [("bike_rentals", trips)]
-    chain = joins.with_user(trips, silver["user_accounts"])
-    steps.append(("user_accounts", chain))
-    chain = joins.with_plan(chain, silver["subscriptions"])
-    steps.append(("subscriptions", chain))
-    chain = joins.with_bike(chain, silver["bikes"])
-    steps.append(("bikes", chain))
-    chain = joins.with_start_station(chain, silver["bike_stations"])
-    steps.append(("bike_stations", chain))
-    chain = joins.with_city(chain, silver["cities"])
-    steps.append(("cities", chain))
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i).cast("int").alias("step"), F.lit(name).alias("joined_table"), "rows"
-        )
-        for i, (name, df) in enumerate(steps)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    joined = (
+        trips.join(joins.broadcast_if_small(stations), "start_station_id", "left")
+        .join(users, "user_id", "left")
+        .join(bikes, "bike_id", "left")
+        .na.fill(0, ["users", "subscribed", "bikes", "stations", "located"])
+    )
+    with_bike = F.col("subscribed") * F.col("bikes")
+    counts = {
+        "bike_rentals": F.lit(1), "user_accounts": F.col("users"), "subscriptions": F.col("subscribed"),
+        "bikes": with_bike, "bike_stations": with_bike * F.col("stations"), "cities": with_bike * F.col("located"),
+    }
+    wide = joined.agg(*(F.coalesce(F.sum(n), none).alias(name) for name, n in counts.items()))
+    rows = [F.struct(F.lit(i).alias("step"), F.lit(n).alias("joined_table"), F.col(n).alias("rows")) for i, n in enumerate(counts)]
+    return wide.select(F.inline(F.array(*rows)))
 
 
 def duplicate_dimension_keys(silver: dict[str, DataFrame]) -> DataFrame:
@@ -250,44 +254,28 @@ def station_name_collisions(stations: DataFrame, cities: DataFrame) -> DataFrame
     )
 
 
-def gold_consistency_check(
-    silver: dict[str, DataFrame],
-    grant_log: DataFrame,
-    tables: DataFrame,
-    policies: DataFrame,
-    subset_role: str,
-    superset_role: str,
-    schema: str = "analytics",
-    table: str = "gold_daily_activity",
-) -> DataFrame:
-    """Laws gold keeps against its inputs, as violation counts (all zero when correct).
+def gold_consistency_check(gold: DataFrame, joined: DataFrame, subset: DataFrame, superset: DataFrame) -> DataFrame:
+    """Laws stored gold keeps against its inputs, as violation counts (all zero when correct).
 
+    ``joined`` holds the joined trip rows; ``subset`` and ``superset`` the gold
+    rows that a city's role and an unrestricted one may read.
     ``rentals_sum``: |sum of total_rentals - joined trips|; ``users_range``:
     rows with unique_users outside [1, total_rentals]; ``min_duration``: rows
-    with a mean under 2 minutes; ``lyon_subset``: rows ``subset_role`` reads
-    that ``superset_role`` does not.
+    with a mean under 2 minutes; ``lyon_subset``: rows of ``subset`` that
+    ``superset`` lacks, any column considered.
     """
-    joined = joined_trips(silver)
-    gold = activity(joined)
-    g = gold.agg(
-        F.sum("total_rentals").alias("gold_sum"),
-        F.count_if((F.col("unique_users") < 1) | (F.col("unique_users") > F.col("total_rentals"))).alias("users_range"),
+    users, trips = F.col("unique_users"), F.col("total_rentals")
+    laws = gold.agg(
+        F.coalesce(F.sum(trips), F.lit(0)).alias("counted"),
+        F.count_if((users < 1) | (users > trips)).alias("users_range"),
         F.count_if(F.col("average_duration_minutes") < 2).alias("min_duration"),
     )
-    n = joined.agg(F.count(F.lit(1)).alias("joined"))
-    sub = governance.read_as(gold, subset_role, schema, table, grant_log, tables, policies)
-    sup = governance.read_as(gold, superset_role, schema, table, grant_log, tables, policies)
-    missing = sub.join(sup.select(*GOLD_KEYS), [sub[k].eqNullSafe(sup[k]) for k in GOLD_KEYS], "left_anti").agg(
-        F.count(F.lit(1)).alias("violations")
-    )
-    gold_sum = g.select(F.lit(1).alias("j"), "gold_sum")
-    joined_n = n.select(F.lit(1).alias("j"), "joined")
-    rentals = gold_sum.join(joined_n, "j").select(
-        F.lit("rentals_sum").alias("check_name"),
-        F.abs(F.coalesce(F.col("gold_sum"), F.lit(0)) - F.col("joined")).cast("long").alias("violations"),
-    )
-    return (
-        rentals.unionByName(g.select(F.lit("users_range").alias("check_name"), F.col("users_range").alias("violations")))
-        .unionByName(g.select(F.lit("min_duration").alias("check_name"), F.col("min_duration").alias("violations")))
-        .unionByName(missing.select(F.lit("lyon_subset").alias("check_name"), "violations"))
-    )
+    same = F.lit(True)
+    for c in gold.columns:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    absent = subset.alias("a").join(superset.alias("b"), same, "left_anti").agg(F.count(F.lit(1)).alias("lyon_subset"))
+    # Three one-row results side by side.
+    wide = laws.join(joined.agg(F.count(F.lit(1)).alias("joined")), F.lit(True)).join(absent, F.lit(True))
+    checks = {"rentals_sum": F.abs(F.col("counted") - F.col("joined"))} | {c: F.col(c) for c in ("users_range", "min_duration", "lyon_subset")}
+    rows = [F.struct(F.lit(name).alias("check_name"), n.cast("bigint").alias("violations")) for name, n in checks.items()]
+    return wide.select(F.inline(F.array(*rows)))

@@ -1,8 +1,8 @@
 """Typical reads of the stored tables, written so their filters reach the scan.
 
 On the stored layouts (see :mod:`ridemart.sources.tables`) these filters skip
-data: the gold slice reads only the files whose date range overlaps, trip
-time ranges likewise, and key lookups use bucket pruning and bloom filters.
+data: gold slices and trip time ranges read only the files whose time span
+overlaps, and key lookups skip row groups by statistics and bloom filters.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def gold_date_city_slice(gold: DataFrame, from_date: dt.date, to_date: dt.date,
 
 def rentals_in_time_range(rentals: DataFrame, from_ts: dt.datetime, to_ts: dt.datetime) -> DataFrame:
     """Trips starting at or after ``from_ts`` and before ``to_ts`` (session time zone)."""
-    return rentals.where((F.col("start_ts") >= F.lit(from_ts)) & (F.col("start_ts") < F.lit(to_ts)))
+    first, end = (F.lit(t.isoformat(sep=" ")).cast("timestamp") for t in (from_ts, to_ts))
+    return rentals.where((F.col("start_ts") >= first) & (F.col("start_ts") < end))
 
 
 def rentals_key_lookup(rentals: DataFrame, user_ids: Sequence[int]) -> DataFrame:

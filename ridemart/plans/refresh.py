@@ -7,8 +7,8 @@ tables. Grants and row policies live in their own tables and are never
 touched by a refresh.
 
 Gold is built from the *stored* silver tables: that cuts the lineage (a lost
-executor recomputes from Parquet, not from raw text) and lets the joins use
-the stored key layouts.
+executor recomputes from Parquet, not from raw text) and keeps a run on the
+tables that it wrote itself, whatever other runs replace meanwhile.
 """
 
 from __future__ import annotations
@@ -31,13 +31,21 @@ def silver_layouts(config: RunConfig) -> dict[str, Layout]:
         "bikes": KeyLayout("bike_id"),
         "bike_stations": KeyLayout("station_id", ("city_id",)),
         "cities": KeyLayout("city_id"),
-        "bike_rentals": rentals_layout(config),
+        "bike_rentals": TimeLayout("start_ts", lookup_keys=("rental_id", "user_id", "bike_id")),
     }
 
 
-def rentals_layout(config: RunConfig) -> KeyLayout:
-    """Trips bucketed and sorted by ``rental_id``; bloom filters on the lookup keys."""
-    return KeyLayout("rental_id", ("user_id", "bike_id", "start_station_id"), buckets=config.buckets)
+#: Trips in the order of their start station, then ``rental_id``; bloom filters on the other lookup keys.
+TRIPS_BY_STATION = KeyLayout("start_station_id", ("rental_id", "user_id", "bike_id"), then_by=("rental_id",))
+
+
+def store_silver(store: TableStore, name: str, df: DataFrame, config: RunConfig, built_from: str = "") -> DataFrame:
+    """Store one silver table; trips twice, for reads by time and for lookups by station."""
+    space, table = config.analytics_namespace, silver_table_name(name)
+    stored = store.refresh(df, space, table, silver_layouts(config)[name], built_from=built_from)
+    if name == "bike_rentals":
+        store.refresh(stored, space, f"{table}_by_station", TRIPS_BY_STATION, built_from=built_from)
+    return stored
 
 
 def gold_layout(config: RunConfig) -> TimeLayout:
@@ -50,6 +58,7 @@ def refresh_all(
     raw: dict[str, DataFrame] | None = None,
     config: RunConfig | None = None,
     store: TableStore | None = None,
+    built_from: str = "",
 ) -> DataFrame:
     """Rebuild the six silver tables and gold; return the stored gold table.
 
@@ -66,10 +75,6 @@ def refresh_all(
     if cfg.on_error == "raise" and cfg.validate_first:
         quality.raise_on_malformed(quality.validate_raw_values(raw, cfg.as_of))
     built = build_silver(raw, cfg)
-    layouts = silver_layouts(cfg)
-    stored = {
-        name: store.refresh(df, cfg.analytics_namespace, silver_table_name(name), layouts[name])
-        for name, df in built.items()
-    }
+    stored = {name: store_silver(store, name, df, cfg, built_from) for name, df in built.items()}
     gold = gold_plans.gold_daily_activity(stored, cfg.normalize_user_plan_key)
-    return store.refresh(gold, cfg.analytics_namespace, GOLD_TABLE, gold_layout(cfg))
+    return store.refresh(gold, cfg.analytics_namespace, GOLD_TABLE, gold_layout(cfg), built_from=built_from)

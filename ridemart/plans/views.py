@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators import governance
-from ridemart.sources.tables import TableStore
+from ridemart.sources.tables import TableStore, replace_view
 
 
 def view_name(table: str, role: str) -> str:
-    """Catalog name of ``role``'s view of ``table``; non-word characters become '_'."""
-    return f"{table}__{re.sub(r'[^0-9A-Za-z_]', '_', role)}"
+    """Catalog name of ``role``'s view of ``table``, different for every role.
+
+    Small letters and digits stay, ``_`` is doubled, and any other character is
+    written as its code between two ``_``.
+    """
+    def spelled(found: re.Match) -> str:
+        return "__" if found[0] == "_" else f"_{ord(found[0]):x}_"
+
+    return f"{table}__{re.sub(r'[^0-9a-z]', spelled, role)}"
 
 
 def publish_role_views(
@@ -33,20 +40,22 @@ def publish_role_views(
 ) -> DataFrame:
     """Store each allowed role's rows of ``schema.table`` and return them with a ``role`` column.
 
-    One write, partitioned by role, so each role's rows sit in their own
-    folder; then one catalog view per allowed role (replacing earlier ones).
-    Refused roles get neither rows nor a view; an allowed role without a
-    policy gets an empty view.
+    One write, with a folder of its own for each role's rows; a role with very
+    many rows is written by several tasks. Then one catalog view per allowed
+    role. Refused roles get neither rows nor a view, and the view of a role that
+    has lost access is dropped; an allowed role without a policy gets an empty view.
     """
     spark = gold.sparkSession
     visible = governance.role_visibility(gold, schema, table, grant_log, tables, policies)
-    stored_name = f"{table}_by_role"
-    stored = store.refresh(visible.repartition("role"), schema, stored_name, None, partition_by="role")
+    by_role = f"{table}_by_role"
+    stored = store.refresh(visible.hint("rebalance", F.col("role")), schema, by_role, None, partition_by="role")
     grants = governance.effective_grants(grant_log, tables)
-    for r in governance.readers(grants, schema, table).collect():
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{schema}`.`{view_name(table, r.role)}` AS "
-            f"SELECT {', '.join(f'`{c}`' for c in gold.columns)} FROM `{schema}`.`{stored_name}` "
-            f"WHERE role = '{r.role.replace(chr(39), chr(39) * 2)}'"
-        )
-    return stored.select("role", *gold.columns).where(F.col("role").isNotNull())
+    allowed = {view_name(table, r.role): r.role for r in governance.readers(grants, schema, table).collect()}
+    for found in spark.catalog.listTables(schema):
+        if found.name.startswith(f"{table}__") and found.name not in allowed:
+            spark.sql(f"DROP VIEW IF EXISTS `{schema}`.`{found.name}`")
+    columns = ", ".join(f"`{c}`" for c in gold.columns)
+    for name, role in allowed.items():
+        text = role.replace("\\", "\\\\").replace("'", "\\'")
+        replace_view(spark, f"`{schema}`.`{name}`", f"SELECT {columns} FROM `{schema}`.`{by_role}` WHERE role = '{text}'")
+    return stored.select("role", *gold.columns)

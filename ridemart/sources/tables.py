@@ -2,14 +2,17 @@
 
 Raw tables are read with their declared schemas (never inferred); stored
 columns beyond the declared ones are ignored. Derived tables are replaced
-whole on every refresh: a rerun never appends.
+whole on every refresh: a rerun never appends. Each refresh writes a new
+version to a folder of its own and then points the table's name at it, so a
+job that still reads an earlier version keeps its files. Versions that nothing
+reads any more are left to the storage's own retention rules.
 
 Stored layouts stand in for the secondary indexes of a row store:
 
-* :class:`KeyLayout` arranges a table for lookups and joins on a key: rows are
-  hash-clustered into buckets by the key and sorted inside each file, so an
-  equality filter on the key reads one bucket, and Parquet min/max statistics
-  and bloom filters let further lookup keys skip row groups.
+* :class:`KeyLayout` arranges a table for lookups on a key: rows are sorted by
+  the key, and across files too if further columns follow it, so a filter on
+  the key reads few files however often one value occurs. Parquet min/max
+  statistics and bloom filters let further lookup keys skip row groups.
 * :class:`TimeLayout` arranges a table for time-range reads: rows are
   range-partitioned and sorted by time (then by the next keys), so each file
   covers a narrow time span and a range filter skips the others. Optionally
@@ -19,11 +22,13 @@ Stored layouts stand in for the secondary indexes of a row store:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ridemart.schemas import RAW_SCHEMAS
 
@@ -46,28 +51,27 @@ def read_raw_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> d
 
 @dataclass(frozen=True)
 class KeyLayout:
-    """Arrange a stored table for lookups and joins on ``key``.
+    """Arrange a stored table for lookups on ``key``.
 
-    ``buckets`` hash-clusters the rows into that many buckets by ``key`` (one
-    file per bucket and write task, sorted by ``key``); without it, files are
-    only sorted by ``key``. ``extra_keys`` get Parquet bloom filters so that
+    Files are sorted by ``key``. With ``then_by``, rows are also spread over the
+    files in the order of ``key`` and those columns, so that a frequent key
+    fills several files. ``extra_keys`` get Parquet bloom filters so that
     equality lookups on them skip row groups.
     """
 
     key: str
     extra_keys: tuple[str, ...] = ()
-    buckets: int | None = None
+    then_by: tuple[str, ...] = ()
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        if self.buckets:
-            return df.repartition(self.buckets, F.col(self.key))
-        return df.sortWithinPartitions(self.key)
+        order = [self.key, *self.then_by]
+        if self.then_by:
+            df = df.repartitionByRange(*order)
+        return df.sortWithinPartitions(*order)
 
     def configure(self, writer: DataFrameWriter) -> DataFrameWriter:
         for c in (self.key, *self.extra_keys):
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
-        if self.buckets:
-            writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
         return writer
 
 
@@ -77,13 +81,14 @@ class TimeLayout:
 
     Rows are range-partitioned on ``time_col`` and sorted by it and
     ``then_by`` inside each file. ``partition_by`` also splits the table into
-    one folder per value of that column.
+    one folder per value of that column. ``lookup_keys`` get bloom filters as well.
     """
 
     time_col: str
     then_by: tuple[str, ...] = ()
     partition_by: str | None = None
     files: int | None = None
+    lookup_keys: tuple[str, ...] = ()
 
     def prepare(self, df: DataFrame) -> DataFrame:
         order = [self.time_col, *self.then_by]
@@ -94,7 +99,7 @@ class TimeLayout:
         return df.sortWithinPartitions(*order)
 
     def configure(self, writer: DataFrameWriter) -> DataFrameWriter:
-        for c in self.then_by:
+        for c in (*self.then_by, *self.lookup_keys):
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
@@ -106,11 +111,11 @@ Layout = KeyLayout | TimeLayout
 
 @dataclass(frozen=True)
 class TableStore:
-    """Where derived tables are stored: ``<root>/<namespace>.db/<name>``.
+    """Where derived tables are stored: ``<root>/<namespace>.db/<name>/<version>``.
 
     ``root`` defaults to the session's warehouse folder
-    (``spark.sql.warehouse.dir``), which on a cluster is shared storage. Every
-    table is registered in the session catalog under ``namespace.name``.
+    (``spark.sql.warehouse.dir``), which on a cluster is shared storage. In
+    the session catalog ``namespace.name`` is a view of the latest version.
     """
 
     spark: SparkSession
@@ -138,26 +143,48 @@ class TableStore:
         name: str,
         layout: Layout | None = None,
         partition_by: str | None = None,
+        built_from: str = "",
     ) -> DataFrame:
-        """Replace ``namespace.name`` with ``df``, arranged by ``layout``; return the stored table.
+        """Replace ``namespace.name`` with ``df``, arranged by ``layout``; return the version just stored.
 
         ``partition_by`` splits the stored table into one folder per value.
+        ``built_from`` says what the rows were made from, see :meth:`built_from`.
         """
         self.ensure_namespace(namespace)
         if layout is not None:
             df = layout.prepare(df)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(namespace, name))
+        number = uuid.uuid4().hex
+        writer = df.write.format("parquet").option("path", f"{self.location(namespace, name)}/{number}")
         if layout is not None:
             writer = layout.configure(writer)
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.saveAsTable(f"`{namespace}`.`{name}`")
-        return self.spark.table(f"`{namespace}`.`{name}`")
+        version = f"`{namespace}`.`{name}_version_{number}`"
+        writer.saveAsTable(version)
+        replace_view(self.spark, f"`{namespace}`.`{name}`", f"SELECT * FROM {version}", built_from)
+        return self.spark.table(version)
+
+    def built_from(self, namespace: str, name: str) -> str | None:
+        """What the latest version was made from; None if nothing is stored in this catalog."""
+        if not self.spark.catalog.tableExists(f"`{namespace}`.`{name}`"):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES `{namespace}`.`{name}`").collect()
+        return {r.key: r.value for r in rows}.get("built_from")
 
     def read(self, namespace: str, name: str) -> DataFrame:
         return self.spark.table(f"`{namespace}`.`{name}`")
 
 
+def replace_view(spark: SparkSession, name: str, query: str, built_from: str = "") -> None:
+    """Create the catalog view ``name`` or point it at another query."""
+    text = built_from.replace("\\", "\\\\").replace("'", "\\'")
+    statement = f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('built_from' = '{text}') AS {query}"
+    try:
+        spark.sql(statement)
+    except AnalysisException:  # another run has created it in between; now it can be replaced
+        spark.sql(statement)
+
+
 def refresh_table(
     df: DataFrame, namespace: str, name: str, layout: Layout | None = None, root: str | None = None
 ) -> DataFrame:
@@ -184,7 +211,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: keep the session's folder, or set one when unset."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+class Staging:
+    """Intermediate tables in a new folder on shared storage, removed when the work is done."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark)}/staging-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back, which cuts its lineage."""
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def __exit__(self, *failure: object) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -12,8 +12,8 @@ in one Spark pass; the state after a run is the same as applying its batches
 one at a time, because each row carries its batch date. After the ledger and
 gold are written, the run records its batch dates in a commit log. A run that
 stops before its commit is simply repeated: applying a batch again replaces
-that batch's rows, so nothing is counted twice, and the next run resumes
-after the last committed date.
+that batch's rows, so nothing is counted twice. The next run resumes with the
+last committed date, of which more rows may have loaded since.
 
 Finding the pending dates collects the distinct load dates, one value per
 calendar day, which stays small whatever the data size.
@@ -75,8 +75,8 @@ class IncrementalGold:
         lo, hi = min(dates), max(dates)
         day = F.to_date("loaded_at")
         rows = raw_rentals.where(
-            (F.col("loaded_at") >= F.lit(dt.datetime.combine(lo, dt.time())))
-            & (F.col("loaded_at") < F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())))
+            (F.col("loaded_at") >= F.lit(str(lo)).cast("timestamp"))
+            & (F.col("loaded_at") < F.lit(str(hi + dt.timedelta(days=1))).cast("timestamp"))
         ).where(day.isin(list(dates)))
         trips = silver.silver_bike_rentals(rows.withColumn(LOAD_DATE, day), self.config, carry=[LOAD_DATE])
         joined = gold_plans.joined_trips(
@@ -89,13 +89,15 @@ class IncrementalGold:
     def refresh(
         self, raw_rentals: DataFrame, through: dt.date | None = None, dates_per_run: int | None = None
     ) -> DataFrame:
-        """Apply every batch after the last committed one (up to ``through``); return gold.
+        """Apply every batch from the last committed one on (up to ``through``); return gold.
+
+        The last committed date is applied again, since more of its rows may have loaded after that run.
 
         ``dates_per_run`` splits the pending batches into runs of that many
         dates (all in one run by default).
         """
         done = self.last_committed()
-        pending = [d for d in load_dates(raw_rentals) if (done is None or d > done) and (through is None or d <= through)]
+        pending = [d for d in load_dates(raw_rentals) if (done is None or d >= done) and (through is None or d <= through)]
         step = dates_per_run or max(len(pending), 1)
         for i in range(0, len(pending), step):
             self.apply(raw_rentals, pending[i : i + step])

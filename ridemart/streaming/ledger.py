@@ -15,8 +15,8 @@ semi-join on the partition column (dynamic partition pruning).
 
 Idempotence. Rows are tagged with the batch they came from. Applying a batch
 first removes the rows that carry its tags, so a rerun after a failure
-replaces, never adds. The merged rows are checkpointed before the rewrite, so
-the rewrite never reads the files it replaces.
+replaces, never adds. The merged rows are staged on shared storage before the
+rewrite, so the rewrite never reads the files it replaces; then they are removed.
 
 History. Optionally each touched day also keeps one row per (gold keys, tag)
 giving the group's measures as of the end of that tag, which makes the state
@@ -31,9 +31,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridemart.operators.joins import broadcast_if_small
 from ridemart.plans.gold import activity_from_contributions
 from ridemart.schemas import GOLD_COLUMNS, GOLD_KEYS
-from ridemart.sources.tables import ensure_checkpoint_dir, path_exists
+from ridemart.sources.tables import Staging, path_exists
 
 PARTITION = "activity_date"
 
@@ -75,29 +76,28 @@ class ActivityLedger:
 
     def apply(self, joined: DataFrame, tag: Column) -> None:
         """Merge the joined trip rows of one or more batches; ``tag`` gives each row's batch."""
-        ensure_checkpoint_dir(self.spark)
-        new = self.contributions(joined, tag).checkpoint()
-        days = new.select(PARTITION).distinct()
-        merged = new
-        if path_exists(self.spark, self.ledger_path):
-            kept = (
-                self.read_ledger()
-                .join(F.broadcast(days), PARTITION, "left_semi")
-                .join(F.broadcast(new.select(self.tag).distinct()), self.tag, "left_anti")
+        with Staging(self.spark) as staging:
+            new = staging.save(self.contributions(joined, tag), "new")
+            merged = new
+            if path_exists(self.spark, self.ledger_path):
+                kept = (
+                    self.read_ledger()
+                    .join(broadcast_if_small(new.select(PARTITION).distinct()), PARTITION, "left_semi")
+                    .join(broadcast_if_small(new.select(self.tag).distinct()), self.tag, "left_anti")
+                )
+                merged = staging.save(kept.unionByName(new), "merged")
+            self._overwrite_days(merged, self.ledger_path)
+            per_rider = merged.groupBy(*self.keys, "user_id").agg(
+                F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds")
             )
-            merged = kept.unionByName(new)
-        merged = merged.checkpoint()
-        self._overwrite_days(merged, self.ledger_path)
-        per_rider = merged.groupBy(*self.keys, "user_id").agg(
-            F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds")
-        )
-        self._overwrite_days(activity_from_contributions(per_rider, self.keys), self.gold_path)
-        if self.keep_history:
-            self._overwrite_days(self._history(merged), self.history_path)
+            self._overwrite_days(activity_from_contributions(per_rider, self.keys), self.gold_path)
+            if self.keep_history:
+                self._overwrite_days(self._history(merged), self.history_path)
 
     def _overwrite_days(self, df: DataFrame, path: str) -> None:
+        """Rewrite the days that ``df`` holds; a large day is written by several tasks."""
         (
-            df.repartition(PARTITION)
+            df.hint("rebalance", F.col(PARTITION))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
