@@ -509,6 +509,11 @@ def _state(spark: SparkSession, folder: str, name: str, cfg: RunConfig) -> str:
     return f"{TableStore(spark).location(ANALYTICS, name)}/{key}"
 
 
+def _arriving(folder: str) -> str:
+    """The raw trips as a stream source; a pattern, since a stream takes a single file by a pattern only."""
+    return f"{folder.rstrip('/')}/{{bike_rentals}}.parquet"
+
+
 def _dimensions(spark: SparkSession, folder: str, cfg: RunConfig) -> dict[str, DataFrame]:
     return {n: silver.SILVER_BUILDS[n](_raw(spark, folder, n), cfg) for n in streams.DIMENSIONS}
 
@@ -521,8 +526,7 @@ def streaming_silver_rentals(spark: SparkSession, folder: str, as_of: dt.date =
     """
     cfg = _config(as_of, on_error)
     state = _state(spark, folder, "silver_bike_rentals_stream", cfg)
-    source = f"{folder.rstrip('/')}/bike_rentals.parquet"
-    streams.start_silver_stream(spark, source, f"{state}/rows", f"{state}/progress", cfg).awaitTermination()
+    streams.start_silver_stream(spark, _arriving(folder), f"{state}/rows", f"{state}/progress", cfg).awaitTermination()
     return streams.read_silver_stream_output(spark, f"{state}/rows")
 
 
@@ -531,9 +535,8 @@ def streaming_gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.da
     cfg = _config(as_of, on_error)
     state = _state(spark, folder, "gold_daily_activity_stream", cfg)
     ledger = ActivityLedger(spark, state)
-    source = f"{folder.rstrip('/')}/bike_rentals.parquet"
     dimensions = _dimensions(spark, folder, cfg)
-    streams.start_gold_stream(spark, source, dimensions, ledger, f"{state}/progress", cfg).awaitTermination()
+    streams.start_gold_stream(spark, _arriving(folder), dimensions, ledger, f"{state}/progress", cfg).awaitTermination()
     return ledger.gold()
 
 
