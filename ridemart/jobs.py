@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ridemart.config import RunConfig
 from ridemart.operators import cleaning, governance, joins
 from ridemart.plans import gold as gold_plans
-from ridemart.plans import quality, reads, refresh, silver, stations, views
+from ridemart.plans import demand, quality, reads, refresh, silver, stations, views
 from ridemart.schemas import GOLD_TABLE, RAW_TABLES, SILVER_COLUMNS, silver_table_name
 from ridemart.sources.tables import TableStore, read_raw_files
 from ridemart.streaming import rentals as streams
@@ -322,6 +322,31 @@ def station_flow_balance(spark: SparkSession, folder: str, on_error: str = "rais
     return stations.station_flow_balance(rentals)
 
 
+def hourly_station_demand(
+    spark: SparkSession, folder: str, from_date: dt.date = dt.date(2023, 1, 1), to_date: dt.date = dt.date(2024, 12, 31)
+) -> DataFrame:
+    """Trips per start station and hour of day, for fleet placement."""
+    rentals = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config())
+    return demand.hourly_station_demand(rentals, from_date, to_date)
+
+
+def station_pair_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, median duration and riders per pair of start and end station."""
+    return demand.station_pair_trips(silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config()))
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes moved between stations without a trip."""
+    return demand.bike_relocations(silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config()))
+
+
+def rider_activity_cohorts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The share of each registration month's riders who ride in each later month."""
+    cfg = _config(as_of)
+    users = silver.silver_user_accounts(_raw(spark, folder, "user_accounts"), cfg)
+    return demand.rider_activity_cohorts(users, silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg))
+
+
 # -- reads ----------------------------------------------------------------------------
 
 

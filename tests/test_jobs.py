@@ -100,6 +100,9 @@ EXPECTED = {
     "duplicate_dimension_keys": [("user_accounts", "1", 2, True)],
     "station_name_collisions": [("Lyon", "Hub", 2)],
     "gold_consistency_check": [("rentals_sum", 0), ("users_range", 0), ("min_duration", 0), ("lyon_subset", 0)],
+    "hourly_station_demand": [(100, 0, 1), (100, 8, 3), (102, 9, 1), (999, 8, 1)],
+    "station_pair_trips": [(100, 101, 4, 10.0, 4), (102, 100, 1, 30.0, 1), (999, 101, 1, 10.0, 1)],
+    "rider_activity_cohorts": [(dt.date(2024, 1, 1), dt.date(2024, 3, 1), 1, 1, 1.0), (dt.date(2024, 2, 1), dt.date(2024, 3, 1), 1, 1, 1.0)],
     "full_refresh": [LYON, OTHER],
     "gold_daily_activity": [LYON, OTHER],
     "gold_date_city_slice": [LYON],
@@ -133,6 +136,11 @@ def test_reads_by_date_time_and_rider(spark, folder):
     assert ids(jobs.layout_key_lookup(spark, folder)) == ids(jobs.silver_bike_rentals(spark, folder)) == TRIPS
 
 
+def test_a_moved_bike_is_found_once(spark, folder):
+    (moved,) = jobs.bike_relocations(spark, folder).withColumns({c: F.col(c).cast("string") for c in ("left_at", "found_at")}).collect()
+    assert tuple(moved) == (10, 101, 100, "2024-03-05 08:10:00", "2024-03-06 08:00:00")
+
+
 def test_governed_reads_return_the_named_table(spark, folder):
     assert len(rows(jobs.governed_read(spark, folder, "marketing_user"))) == 2
     assert rows(jobs.governed_read(spark, folder, "no_policy")) == []
