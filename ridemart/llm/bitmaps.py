@@ -14,9 +14,9 @@ def bitmap_of(hashes: DataFrame, size: int = 1 << 18) -> np.ndarray:
     """
     at = F.col(hashes.columns[0]).bitwiseAND(F.lit(64 * size - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), at.bitwiseAND(F.lit(63)).cast("int"))
-    found = hashes.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = hashes.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(size, dtype=np.uint64)
-    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    bits[found["word"].to_numpy().astype(np.int64)] = found["bits"].to_numpy().astype(np.int64).view(np.uint64)
     return bits
 
 

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,7 +103,7 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "kind int, value bigint, n bigint").groupBy("kind", "value").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
-def kept_contexts(spelling: DataFrame, symbols: int) -> pd.DataFrame:
+def kept_contexts(spelling: DataFrame, symbols: int) -> pa.Table:
     """(size, context, symbol, n, total) of the contexts that pass the divergence test, and of the empty one."""
     nodes = spelling.select(
         F.explode(F.expr(f"sequence(0, {DEPTH})")).alias("size"), "n", F.col("value").bitwiseAND(255).alias("symbol"), F.shiftright("value", 8).alias("context"),
@@ -116,7 +115,7 @@ def kept_contexts(spelling: DataFrame, symbols: int) -> pd.DataFrame:
     own = counted.filter("size > 0").withColumn("suffix", F.expr("context & (shiftleft(1L, 8 * (size - 1)) - 1)"))
     gain = own.join(shorter, ["size", "suffix", "symbol"]).groupBy("size", "context").agg(F.sum(F.expr("n * ln(n / total / expected)")).alias("gain"))
     kept = gain.filter(F.col("gain") >= max(LEAST_GAIN, DIVERGENCE * symbols)).select("size", "context")
-    return counted.join(kept, ["size", "context"]).unionByName(counted.filter("size = 0")).select("size", "context", "symbol", "n", "total").toPandas()
+    return counted.join(kept, ["size", "context"]).unionByName(counted.filter("size = 0")).select("size", "context", "symbol", "n", "total").toArrow()
 
 
 @dataclass
@@ -129,13 +128,13 @@ class SuffixTree:
     counts: np.ndarray
 
     @classmethod
-    def build(cls, rows: pd.DataFrame) -> SuffixTree:
-        size, context, symbol = (rows[c].to_numpy(dtype=np.uint64) for c in ("size", "context", "symbol"))
+    def build(cls, rows: pa.Table) -> SuffixTree:
+        size, context, symbol = (rows[c].to_numpy().astype(np.uint64) for c in ("size", "context", "symbol"))
         state = (size << np.uint64(56)) | context
         contexts, first = np.unique(state, return_index=True)
         full = (size << np.uint64(56)) | (context << np.uint64(8)) | symbol
         order = np.argsort(full)
-        return cls(contexts, rows["total"].to_numpy(dtype=float)[first], full[order], rows["n"].to_numpy(dtype=float)[order])
+        return cls(contexts, rows["total"].to_numpy()[first].astype(float), full[order], rows["n"].to_numpy()[order].astype(float))
 
     @staticmethod
     def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,10 +202,10 @@ def language_model_scores(documents: DataFrame, folds: int = 7, held_out: int =
     tree = SuffixTree.build(kept_contexts(counts.filter(F.col("kind") == SPELLING), n_of(SPELLING, "n")))
 
     words = counts.filter(F.col("kind") == WORD).select("value", "n")
-    frequent = words.orderBy(F.desc("n"), "value").limit(FREQUENT_WORDS).toPandas()
-    keys = frequent["value"].to_numpy(dtype=np.int64).view(np.uint64)
+    frequent = words.orderBy(F.desc("n"), "value").limit(FREQUENT_WORDS).toArrow()
+    keys = frequent["value"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    model = spark.sparkContext.broadcast((tree, keys[order], frequent["n"].to_numpy(dtype=float)[order]))
+    model = spark.sparkContext.broadcast((tree, keys[order], frequent["n"].to_numpy()[order].astype(float)))
     complete = len(frequent) < FREQUENT_WORDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
