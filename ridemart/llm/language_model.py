@@ -30,7 +30,7 @@ SPELLING, WORD, TEXT = 0, 1, 2
 DIVERGENCE = 3e-6
 LEAST_GAIN = 12.0
 SMOOTHING = 2.0
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 17
 SLOTS = 1 << 20
 
 
