@@ -10,6 +10,7 @@ blocks in a pseudo-random order; whole passes repeat all of them, and a last par
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,16 +54,18 @@ def token_count(text: Column) -> Column:
 
 def mix_sources(
     documents: DataFrame, most_passes: float = 4.0, entropy: float | None = None,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17, carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: doc_id, source, n_tokens, weight (the source's), copies, block and place.
 
+    With `carried`, those columns of the documents take the place of doc_id and source.
+
     `copies` says how often the document goes into the mixture: every one at least once, and the sums by source
     meet its token budget to within one document. `block` and `place` order a source's documents; taking each
     source's blocks in turn keeps the target weights all along. A null source is a source of its own. Null and
     empty texts have no tokens and go along with each whole pass; repeated rows each keep theirs; without any tokens every row has one copy.
     """
-    sized = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), token_count(F.col(text_col)).alias("n_tokens"))
+    sized = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), token_count(F.col(text_col)).alias("n_tokens"), *([F.struct(*carried).alias("row")] if carried else []))
     order = F.xxhash64(F.lit(seed), "doc_id")
     sized = sized.withColumn("order", order).withColumn("block", F.pmod(F.shiftright(order, 20), F.lit(BLOCKS)).cast("int"))
 
@@ -87,4 +90,5 @@ def mix_sources(
     whole = F.floor(F.col("s.passes") + 1e-9)
     left = (F.col("s.passes") - whole) * F.col("s.source_tokens")
     again = (F.col("s.before") + F.col("d.within") + F.col("d.n_tokens") / 2 < left) & (F.col("d.n_tokens") > 0)
-    return joined.select("d.doc_id", "d.source", "d.n_tokens", "s.weight", (whole + again.cast("bigint")).cast("int").alias("copies"), "d.block", "d.place")
+    own = ["d.row.*"] if carried else ["d.doc_id", "d.source"]
+    return joined.select(*own, "d.n_tokens", "s.weight", (whole + again.cast("bigint")).cast("int").alias("copies"), "d.block", "d.place")

@@ -40,3 +40,11 @@ def test_odd_rows_and_empty_table(spark):
     assert len(rows) == len(ODD) and all(r.copies >= 1 for r in rows)
     assert [r.copies for r in mix_sources(documents(spark, [None, ""])).collect()] == [1, 1]
     assert mix_sources(documents(spark, [])).count() == 0
+
+
+def test_carried_columns_of_repeated_rows_and_missing_ids(spark):
+    rows = [(1, "a b c", "web"), (1, "a b c", "web"), (None, "d e", None), (None, None, "web"), (2, "f", "books")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = mix_sources(docs, carried=docs.columns)
+    assert got.columns == ["doc_id", "text", "source", "n_tokens", "weight", "copies", "block", "place"]
+    assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == sorted(rows, key=str)
