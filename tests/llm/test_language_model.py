@@ -46,11 +46,26 @@ def test_suffix_tree_predicts_held_out_text_better_than_words(spark):
 def test_next_symbol_probabilities_sum_to_one(spark):
     counts = language_model.corpus_counts(documents(spark, [prose(seed, 100) for seed in range(20)]))
     spelling = counts.filter(counts.kind == language_model.SPELLING)
-    tree = SuffixTree.build(language_model.kept_contexts(spelling, 10_000))
+    tree = SuffixTree.build(language_model.kept_contexts(spelling).toArrow())
     for context in (b"  ban", b"\n\n\n\n\n", b"zzzzz"):
         packed = (np.uint64(int.from_bytes(context, "big")) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
         assert (10 ** tree.log10(packed)).sum() == pytest.approx(1)
 
 
+def test_rare_contexts_are_joined_with_the_same_result(spark, monkeypatch):
+    docs = documents(spark, [*ODD, *(prose(seed, 80) for seed in range(60))])
+    whole = {r.doc_id: r.score for r in language_model_scores(docs).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT_SYMBOLS", 60)
+    assert {r.doc_id: r.score for r in language_model_scores(docs).collect()} == pytest.approx(whole)
+
+
+def test_a_larger_corpus_keeps_the_contexts_of_a_smaller_one(spark):
+    counts = language_model.corpus_counts(documents(spark, [prose(seed, 100) for seed in range(20)]))
+    spelling = counts.filter(counts.kind == language_model.SPELLING)
+    other = spark.createDataFrame([(language_model.SPELLING, int.from_bytes(b"######", "big"), 10**10)], spelling.schema)
+    small, large = ({(r.size, r.context) for r in language_model.kept_contexts(rows).collect()} for rows in (spelling, spelling.unionByName(other)))
+    assert len(small) > 10 and small <= large
+
+
 def test_empty_table(spark):
     assert language_model_scores(documents(spark, [])).count() == 0
