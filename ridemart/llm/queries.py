@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridemart.llm import decontamination, language_model, nearest_neighbours, quality, repeated_passages, source_mixing, toxicity
 from ridemart.llm import near_duplicates as duplicates
 from ridemart.llm import repeated_bytes as repeats
+from ridemart.llm import sentence_pieces as pieces
 from ridemart.llm import token_counts as tokens
 
 
@@ -66,3 +67,13 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a suffix tree and under single-word counts."""
     return language_model.language_model_scores(table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece IDs, and of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = pieces.decode_ids(pieces.encode_texts(table(spark, folder, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
