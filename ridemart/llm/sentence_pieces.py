@@ -17,6 +17,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -225,7 +226,9 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(name)
         for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
-            texts = [model.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+            column = batch.column("ids")
+            ids, ends = column.flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(column).fill_null(0)).tolist()
+            texts = [model.decode(ids[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     rows = encoded.select(F.col(id_col).alias("doc_id"), F.col(ids_col).alias("ids"))
