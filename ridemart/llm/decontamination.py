@@ -120,7 +120,7 @@ def benchmark_overlap(
         .filter("window != 0").groupBy("fingerprint", "width", "before", "window").agg(F.collect_set(F.col("id").cast("string")).alias("items"))
     )
     seen = marked.select("row", F.explode("prints").alias("p")).select("row", "p.*").select("row", "fingerprint", "width", "start", F.posexplode("windows").alias("before", "window")).filter("window != 0")
-    hits = seen.join(broadcast_if_fits(known, 256), ["fingerprint", "width", "before", "window"])
+    hits = seen.join(broadcast_if_fits(known, 128 + 64 * F.size("items")), ["fingerprint", "width", "before", "window"])
     first = F.col("start") - F.col("before")
     by_document = hits.groupBy("row").agg(
         merged_spans(F.collect_set(F.struct(first.alias("start"), (first + F.col("width")).alias("end")))).alias("spans"),

@@ -26,6 +26,8 @@ PLACE_BITS = np.uint64(28)
 BATCHES = 4
 #: Most different surroundings of one suffix that a task compares by itself.
 GATHERED = 4096
+#: Rows turned into Python objects at a time.
+ROWS = 64
 
 
 def stretches(texts: Texts) -> tuple[np.ndarray, ...]:
@@ -60,6 +62,10 @@ def stretches(texts: Texts) -> tuple[np.ndarray, ...]:
     return row[keep], key[keep], around[keep], (first - bounds[row])[keep], (last - bounds[row])[group_end], same[1:][keep]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS))
+
+
 def index(documents: DataFrame) -> DataFrame:
     """(batch, id, key, around, first, last, again): the chosen suffixes of every row of (id, text)."""
 
@@ -101,7 +107,7 @@ def surroundings(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             out: dict[str, list] = {name: [] for name in ("key", "id", "first", "single", "bytes", "string", "place")}
             for id_, text, spans in zip(*(batch.column(name).to_pylist() for name in ("id", "text", "runs")), strict=True):
                 for span in spans:
@@ -184,7 +190,7 @@ def repeated_spans(documents: DataFrame, work: Workspace) -> DataFrame:
     several = kinds.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("whole").alias("done")).filter("n > 1 and not done")
     partly = kinds.join(several, "key").select("run.id", F.struct("key", "run.first", "run.last", (~F.col("whole")).alias("single"), (F.col("n") > GATHERED).alias("many")).alias("run"))
     runs = work.save(partly.groupBy("id").agg(F.collect_list("run").alias("runs")))
-    around = work.save(surroundings(documents, broadcast_if_fits(runs, 160)))
+    around = work.save(surroundings(documents, broadcast_if_fits(runs, 64 + 64 * F.size("runs"))))
     few = compare(around.filter("bytes is not null").repartition("key").sortWithinPartitions("key"))
     strings = around.filter("string is not null")
     common = strings.groupBy("key", "string").count().filter("count > 1").drop("count")
@@ -209,7 +215,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     carried = documents.select(F.struct(*others).alias("row"), F.col(id_col).cast("bigint").alias("id"), text.cast("binary").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 text, kept, done, removed, n = text.as_py(), [], 0, 0, 0
@@ -225,6 +231,6 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = carried.join(broadcast_if_fits(found, 160), "id", "left").select("row", "text", "spans")
+    joined = carried.join(broadcast_if_fits(found, 64 + 32 * F.size("spans")), "id", "left").select("row", "text", "spans")
     kind = carried.schema["row"].dataType.simpleString()
     return joined.mapInArrow(run, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").select("row.*", "n_bytes", "n_removed", "n_spans", "kept")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
@@ -49,6 +49,11 @@ class Workspace:
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def broadcast_if_fits(frame: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a saved frame for broadcast if rows times their width stay within the limit, else leave it to a shuffle."""
-    return F.broadcast(frame) if frame.count() * row_bytes <= limit else frame
+def broadcast_if_fits(frame: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a saved frame for broadcast if its rows take at most `limit` bytes together, else leave it to a shuffle.
+
+    `row_bytes` is the width of a row: a number, or a column for rows whose arrays differ in length.
+    """
+    width = row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes)
+    size = frame.agg(F.sum(width.cast("bigint"))).first()[0] or 0
+    return F.broadcast(frame) if size <= limit else frame
