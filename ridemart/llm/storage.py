@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """Tables written during one run of an operator, each in a new folder."""
+    """Tables written during one run of an operator, each in a new folder.
+
+    Whole texts are long, so the session's batches for Python hold a thousand rows from here on, unless it sets a number.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.folder = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
         self.saved: list[str] = []
+        if spark.conf.get(ARROW_ROWS) == "10000":
+            spark.conf.set(ARROW_ROWS, "1000")
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Write the frame and return it as read back, with its lineage cut."""
