@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from ridemart.config import RunConfig
 from ridemart.operators import cleaning, governance, joins
 from ridemart.plans import gold as gold_plans
-from ridemart.plans import demand, quality, reads, refresh, silver, stations, views
+from ridemart.plans import demand, fleet, quality, reads, refresh, silver, stations, views
 from ridemart.schemas import GOLD_TABLE, RAW_TABLES, SILVER_COLUMNS, silver_table_name
-from ridemart.sources.tables import TableStore, read_raw_files
+from ridemart.sources.tables import TableStore, files_version, read_raw_files
 from ridemart.streaming import rentals as streams
+from ridemart.streaming.current import CurrentTrips, start_current_stream
 from ridemart.streaming.incremental import IncrementalGold
 from ridemart.streaming.ledger import ActivityLedger
 
@@ -46,15 +47,24 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_raw_files(spark, folder, name)
 
 
-def _source(folder: str, cfg: RunConfig) -> str:
-    """What a stored table was made from: the raw folder and the settings that change its rows."""
+def _settings(folder: str, cfg: RunConfig) -> str:
+    """The raw folder and the settings that change a table's rows."""
     return f"{folder.rstrip('/')} as of {cfg.as_of}, on error {cfg.on_error}"
 
 
+def _source(spark: SparkSession, folder: str, cfg: RunConfig) -> str:
+    """What a stored table was made from: the settings, the session's time zone, and the raw files as they are now.
+
+    Read it before the tables: a file that arrives in between then makes the next read build them again.
+    """
+    files = files_version(spark, f"{folder.rstrip('/')}/{{{','.join(RAW_TABLES)}}}.parquet")
+    return f"{_settings(folder, cfg)}, in {spark.conf.get('spark.sql.session.timeZone')}, from {files}"
+
+
 def _stored(spark: SparkSession, folder: str, name: str, as_of: dt.date, on_error: str = "raise") -> DataFrame:
-    """A stored silver or gold table; it is built first unless it was last stored from this source."""
+    """A stored silver or gold table; it is built first unless it was last stored from the raw files as they are now."""
     store = TableStore(spark)
-    if store.built_from(ANALYTICS, name) == _source(folder, _config(as_of, on_error)):
+    if store.built_from(ANALYTICS, name) == _source(spark, folder, _config(as_of, on_error)):
         return store.read(ANALYTICS, name)
     if name == GOLD_TABLE:
         return gold_daily_activity(spark, folder, as_of, on_error)
@@ -82,28 +92,28 @@ def table_full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
     store = TableStore(spark)
     rows = silver.silver_cities(_raw(spark, folder, "cities"), _config(as_of, on_error))
     store.refresh(rows, ANALYTICS, "silver_cities")
-    return store.refresh(rows, ANALYTICS, "silver_cities", built_from=_source(folder, _config(as_of, on_error)))
+    return store.refresh(rows, ANALYTICS, "silver_cities", built_from=_source(spark, folder, _config(as_of, on_error)))
 
 
 def layout_key_lookup(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    """Store silver trips by start station and rental ID, with bloom filters on the other lookup keys."""
+    """Store silver trips by rental ID, with bloom filters on the other lookup keys."""
     cfg = _config(as_of, on_error)
     rows = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg)
-    return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals_by_station", refresh.TRIPS_BY_STATION, built_from=_source(folder, cfg))
+    return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals_by_id", refresh.TRIPS_BY_ID, built_from=_source(spark, folder, cfg))
 
 
 def layout_time_range(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """Store gold sorted by date then city."""
     cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
-    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg), built_from=_source(folder, cfg))
+    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg), built_from=_source(spark, folder, cfg))
 
 
 def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     """The whole job: six stored silver tables, then stored gold built from them."""
     raw = {n: _raw(spark, folder, n) for n in RAW_TABLES}
     cfg = _config(as_of, on_error)
-    return refresh.refresh_all(spark, raw, cfg, built_from=_source(folder, cfg))
+    return refresh.refresh_all(spark, raw, cfg, built_from=_source(spark, folder, cfg))
 
 
 # -- projections and filters -----------------------------------------------------------
@@ -208,7 +218,7 @@ def activity_day(spark: SparkSession, folder: str) -> DataFrame:
 def _store_silver(spark: SparkSession, folder: str, name: str, as_of: dt.date, on_error: str) -> DataFrame:
     cfg = _config(as_of, on_error)
     rows = silver.SILVER_BUILDS[name](_raw(spark, folder, name), cfg)
-    return refresh.store_silver(TableStore(spark), name, rows, cfg, _source(folder, cfg))
+    return refresh.store_silver(TableStore(spark), name, rows, cfg, _source(spark, folder, cfg))
 
 
 def silver_user_accounts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
@@ -279,7 +289,7 @@ def gold_daily_activity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     """Flagship: daily activity per city, start station, bike type and plan, stored by date and city."""
     cfg = _config(as_of, on_error)
     gold = gold_plans.gold_daily_activity(_silver(spark, folder, cfg))
-    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg), built_from=_source(folder, cfg))
+    return TableStore(spark).refresh(gold, ANALYTICS, GOLD_TABLE, refresh.gold_layout(cfg), built_from=_source(spark, folder, cfg))
 
 
 def _joined(spark: SparkSession, folder: str, as_of: dt.date, on_error: str = "raise") -> DataFrame:
@@ -347,6 +357,21 @@ def rider_activity_cohorts(spark: SparkSession, folder: str, as_of: dt.date = AS
     return demand.rider_activity_cohorts(users, silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg))
 
 
+def bike_utilization(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    """Minutes in use per bike, status and day."""
+    cfg = _config(as_of, on_error)
+    rentals = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg)
+    return fleet.bike_utilization(rentals, silver.silver_bikes(_raw(spark, folder, "bikes"), cfg))
+
+
+def station_demand_forecast(
+    spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 12, 1), days: int = 28, on_error: str = "raise"
+) -> DataFrame:
+    """Trips expected at each station on each of the coming days."""
+    rentals = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config(on_error=on_error))
+    return demand.station_demand_forecast(rentals, cutoff, days)
+
+
 # -- reads ----------------------------------------------------------------------------
 
 
@@ -499,6 +524,18 @@ def layer_row_counts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, o
     return quality.layer_row_counts(raw, silver.build_silver(raw, _config(as_of, on_error)))
 
 
+def rejected_trips(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Store every raw trip row that never reaches gold with what drops it, so that it can be mended and loaded again.
+
+    Malformed values reject their row here instead of failing the job.
+    """
+    cfg = _config(as_of, "null")
+    built_from = _source(spark, folder, cfg)
+    dimensions = {n: silver.SILVER_BUILDS[n](_raw(spark, folder, n), cfg) for n in streams.DIMENSIONS}
+    rejected = quality.rejected_trips(_raw(spark, folder, "bike_rentals"), dimensions, cfg.min_trip_minutes)
+    return TableStore(spark).refresh(rejected, ANALYTICS, "rejected_trips", built_from=built_from)
+
+
 def join_loss_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
     return quality.join_loss_report(_silver(spark, folder, _config(as_of, on_error)))
 
@@ -530,7 +567,7 @@ def gold_consistency_check(
 
 def _state(spark: SparkSession, folder: str, name: str, cfg: RunConfig) -> str:
     """Folder of a continuous job's output and progress, one for each source and its settings."""
-    key = hashlib.sha1(_source(folder, cfg).encode()).hexdigest()[:12]
+    key = hashlib.sha1(_settings(folder, cfg).encode()).hexdigest()[:12]
     return f"{TableStore(spark).location(ANALYTICS, name)}/{key}"
 
 
@@ -577,3 +614,12 @@ def gold_incremental_refresh(
     root = _state(spark, folder, "gold_daily_activity_incremental", cfg)
     job = IncrementalGold(spark, root, _dimensions(spark, folder, cfg), cfg)
     return job.refresh(_raw(spark, folder, "bike_rentals"), dates_per_run=dates_per_run)
+
+
+def current_trips(spark: SparkSession, folder: str, on_error: str = "raise") -> DataFrame:
+    """The stored table of current trips, brought up to date with the trip files that have arrived since the last run."""
+    cfg = _config(on_error=on_error)
+    state = _state(spark, folder, "current_trips", cfg)
+    trips = CurrentTrips(spark, f"{state}/table", cfg)
+    start_current_stream(spark, _arriving(folder), trips, f"{state}/progress").awaitTermination()
+    return trips.read()

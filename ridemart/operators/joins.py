@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemart.functions.conversions import lower_key
+
 # Largest table (in bytes) that is broadcast on our own initiative.
 BROADCAST_MAX_BYTES = 64 << 20
 
@@ -75,7 +77,7 @@ def rider_plans(users: DataFrame, subscriptions: DataFrame, normalize_user_plan_
     """
     u = users.select("user_id", "subscription_id")
     if normalize_user_plan_key:
-        u = u.withColumn("subscription_id", F.lower("subscription_id"))
+        u = u.withColumn("subscription_id", lower_key(F.col("subscription_id")))
     return with_plan(u, subscriptions).select("user_id", "sub_name")
 
 

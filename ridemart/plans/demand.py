@@ -66,3 +66,28 @@ def rider_activity_cohorts(silver_users: DataFrame, silver_rentals: DataFrame) -
     return grid.join(active, ["cohort_month", "activity_month"], "left").select(
         "cohort_month", "activity_month", "cohort_riders", riding.alias("active_riders"), (riding / F.col("cohort_riders")).alias("active_share")
     )
+
+
+def station_demand_forecast(silver_rentals: DataFrame, cutoff: dt.date, days: int = 28, steadiness: float = 60.0) -> DataFrame:
+    """Trips expected to start at each station on each of ``days`` dates from ``cutoff`` on.
+
+    A station's mean of the last 365 days is scaled by its own weekday pattern and by the service's season, read from
+    the same dates a year earlier. Both are drawn towards no effect by ``steadiness`` expected trips, so that a station
+    with few trips gets its mean. Everything is fitted with sums per station and weekday; later trips play no part.
+    """
+    day, first = conv.activity_day(F.col("start_ts")), cutoff - dt.timedelta(days=365)
+    past = silver_rentals.where(F.col("start_station_id").isNotNull() & (day >= F.lit(first)) & (day < F.lit(cutoff)))
+    season = (day < F.lit(first + dt.timedelta(days=days))).cast("int").alias("same_season")
+    counts = past.groupBy("start_station_id", F.weekday(day).alias("weekday"), season).agg(F.count(F.lit(1)).alias("trips"))
+    stations = counts.groupBy("start_station_id").agg(F.sum("trips").alias("trips"), *(
+        F.coalesce(F.sum(F.when(F.col("weekday") == i, F.col("trips"))), F.lit(0)).alias(f"day{i}") for i in range(7)
+    ))
+    service = counts.agg(F.sum(F.col("trips") * F.col("same_season")).alias("seasonal"), F.sum("trips").alias("all_trips"))
+    usual = F.col("all_trips") * days / 365
+    seasonal = service.select(((F.col("seasonal") + steadiness) / (usual + steadiness)).alias("season"))
+    dates = [cutoff + dt.timedelta(days=i) for i in range(days)]
+    known = [sum((first + dt.timedelta(days=i)).weekday() == weekday for i in range(365)) for weekday in range(7)]
+    forecast = [F.struct(F.lit(date).alias("date"), F.col(f"day{date.weekday()}").alias("on_weekday"), F.lit(known[date.weekday()] / 365).alias("share")) for date in dates]
+    each_day = stations.select("start_station_id", "trips", seasonal.scalar().alias("season"), F.inline(F.array(*forecast)))
+    pattern = (F.col("on_weekday") + steadiness) / (F.col("trips") * F.col("share") + steadiness)
+    return each_day.select("start_station_id", F.col("date").alias("forecast_date"), (F.col("trips") / 365 * pattern * F.col("season")).alias("predicted_rentals"))

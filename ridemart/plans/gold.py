@@ -58,7 +58,7 @@ def joined_trips(
             "station_id", "start_station_id"
         )
     )
-    bikes = silver["bikes"].select("bike_id", "bike_type")
+    bikes = joins.broadcast_if_small(silver["bikes"].select("bike_id", "bike_type"))
     return (
         trips.join(stations, "start_station_id", "inner")
         .join(riders, "user_id", "inner")

@@ -68,7 +68,7 @@ def plan_key_case_mismatches(users: DataFrame, subscriptions: DataFrame) -> Data
     return (
         users.select("user_id", "subscription_id")
         .join(small_ids, "subscription_id", "left_anti")
-        .join(lowered, F.lower(F.col("subscription_id")) == F.col("lowered"), "left_semi")
+        .join(lowered, conv.lower_key(F.col("subscription_id")) == F.col("lowered"), "left_semi")
         .select("user_id", "subscription_id")
     )
 
@@ -179,13 +179,12 @@ def layer_row_counts(raw: dict[str, DataFrame], silver: dict[str, DataFrame]) ->
     return out
 
 
-def join_loss_report(silver: dict[str, DataFrame]) -> DataFrame:
-    """Trip rows remaining after each join, in the gold join order.
+def with_match_counts(trips: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
+    """The trips with how many rows each join on the way to gold finds for them.
 
-    Step 0 is the silver trip count; steps 1-5 join users, plans, bikes,
-    start stations and cities. A count rises when a dimension key repeats.
-    Each dimension is reduced to the number of matches per key, so the trips
-    are read once and every step's count is a sum of products.
+    ``users``, ``bikes`` and ``stations`` count the rows with the trip's ID; ``subscribed`` those user rows, times their
+    plans; ``located`` those station rows, times their cities. Each dimension is reduced to one row per key, so the
+    trips stay as many as they are.
     """
     one, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
     plans = silver["subscriptions"].groupBy("subscription_id").agg(one.alias("plans"))
@@ -197,23 +196,56 @@ def join_loss_report(silver: dict[str, DataFrame]) -> DataFrame:
     stations = stations.groupBy(F.col("station_id").alias("start_station_id")).agg(
         one.alias("stations"), F.sum(F.coalesce("cities", none)).alias("located")
     )
-    trips = silver["bike_rentals"].select("user_id", "bike_id", "start_station_id")
-    joined = (
+    return (
         trips.join(joins.broadcast_if_small(stations), "start_station_id", "left")
         .join(users, "user_id", "left")
-        .join(bikes, "bike_id", "left")
+        .join(joins.broadcast_if_small(bikes), "bike_id", "left")
         .na.fill(0, ["users", "subscribed", "bikes", "stations", "located"])
     )
+
+
+def join_loss_report(silver: dict[str, DataFrame]) -> DataFrame:
+    """Trip rows remaining after each join, in the gold join order.
+
+    Step 0 is the silver trip count; steps 1-5 join users, plans, bikes,
+    start stations and cities. A count rises when a dimension key repeats.
+    The trips are read once and every step's count is a sum of products.
+    """
+    joined = with_match_counts(silver["bike_rentals"].select("user_id", "bike_id", "start_station_id"), silver)
     with_bike = F.col("subscribed") * F.col("bikes")
     counts = {
         "bike_rentals": F.lit(1), "user_accounts": F.col("users"), "subscriptions": F.col("subscribed"),
         "bikes": with_bike, "bike_stations": with_bike * F.col("stations"), "cities": with_bike * F.col("located"),
     }
-    wide = joined.agg(*(F.coalesce(F.sum(n), none).alias(name) for name, n in counts.items()))
+    wide = joined.agg(*(F.coalesce(F.sum(n), F.lit(0).cast("bigint")).alias(name) for name, n in counts.items()))
     rows = [F.struct(F.lit(i).alias("step"), F.lit(n).alias("joined_table"), F.col(n).alias("rows")) for i, n in enumerate(counts)]
     return wide.select(F.inline(F.array(*rows)))
 
 
+def rejected_trips(raw_rentals: DataFrame, silver: dict[str, DataFrame], min_minutes: float = 2.0) -> DataFrame:
+    """Raw trip rows that add nothing to gold, unchanged, with the first rule or join that drops them as ``reason``.
+
+    Every raw row either counts in gold or is returned once. The trips are read once: the joins only look up how many
+    partners a row has.
+    """
+    start, end = conv.mixed_timestamp(F.col("start_t")), conv.mixed_timestamp(F.col("end_t"))
+    seconds = conv.elapsed_seconds(F.col("start_ts"), F.col("end_ts"))
+    timed = raw_rentals.select("*", start.value.alias("start_ts"), end.value.alias("end_ts"), start.shaped.alias("start_shaped"), end.shaped.alias("end_shaped"))
+    malformed = (F.col("start_shaped") & F.col("start_ts").isNull()) | (F.col("end_shaped") & F.col("end_ts").isNull())
+    rule = (
+        F.when(F.col("rental_id").isNull(), "missing_id").when(malformed, "malformed_time")
+        .when(F.col("start_ts").isNull() | F.col("end_ts").isNull(), "missing_time")
+        .when(seconds < 0, "reversed").when(seconds < 60 * min_minutes, "too_short")
+    )
+    ruled = timed.select(*raw_rentals.columns, rule.alias("rule"))
+    lost = (
+        F.when(F.col("users") == 0, "user_accounts").when(F.col("subscribed") == 0, "subscriptions").when(F.col("bikes") == 0, "bikes")
+        .when(F.col("stations") == 0, "bike_stations").when(F.col("located") == 0, "cities")
+    )
+    counted = with_match_counts(ruled, silver).select(*raw_rentals.columns, F.coalesce("rule", lost).alias("reason"))
+    return counted.where("reason is not null")
+
+
 def duplicate_dimension_keys(silver: dict[str, DataFrame]) -> DataFrame:
     """Dimension IDs held by two or more silver rows, and whether those rows are identical.
 

@@ -20,7 +20,7 @@ from ridemart.plans import gold as gold_plans
 from ridemart.plans import quality
 from ridemart.plans.silver import build_silver
 from ridemart.schemas import GOLD_TABLE, RAW_TABLES, silver_table_name
-from ridemart.sources.tables import KeyLayout, Layout, TableStore, TimeLayout, read_raw_table
+from ridemart.sources.tables import KeyLayout, Layout, Staging, TableStore, TimeLayout, read_raw_table
 
 
 def silver_layouts(config: RunConfig) -> dict[str, Layout]:
@@ -35,17 +35,24 @@ def silver_layouts(config: RunConfig) -> dict[str, Layout]:
     }
 
 
+#: Trips in the order of their ID, for lookups of single trips.
+TRIPS_BY_ID = KeyLayout("rental_id", ("user_id", "bike_id", "start_station_id"), then_by=("start_ts",))
 #: Trips in the order of their start station, then ``rental_id``; bloom filters on the other lookup keys.
 TRIPS_BY_STATION = KeyLayout("start_station_id", ("rental_id", "user_id", "bike_id"), then_by=("rental_id",))
 
 
 def store_silver(store: TableStore, name: str, df: DataFrame, config: RunConfig, built_from: str = "") -> DataFrame:
-    """Store one silver table; trips twice, for reads by time and for lookups by station."""
+    """Store one silver table; trips twice, for reads by time and for lookups by station.
+
+    Sorting across files reads its input twice, so trips are parsed into a staged table first.
+    """
     space, table = config.analytics_namespace, silver_table_name(name)
-    stored = store.refresh(df, space, table, silver_layouts(config)[name], built_from=built_from)
-    if name == "bike_rentals":
-        store.refresh(stored, space, f"{table}_by_station", TRIPS_BY_STATION, built_from=built_from)
-    return stored
+    if name != "bike_rentals":
+        return store.refresh(df, space, table, silver_layouts(config)[name], built_from=built_from)
+    with Staging(store.spark) as staging:
+        parsed = staging.save(df, table)
+        store.refresh(parsed, space, f"{table}_by_station", TRIPS_BY_STATION, built_from=built_from)
+        return store.refresh(parsed, space, table, silver_layouts(config)[name], built_from=built_from)
 
 
 def gold_layout(config: RunConfig) -> TimeLayout:

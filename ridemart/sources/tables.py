@@ -192,11 +192,12 @@ def refresh_table(
     return TableStore(df.sparkSession, root).refresh(df, namespace, name, layout)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def files_version(spark: SparkSession, pattern: str) -> str:
+    """A short text that changes when a file below the matching paths is added, replaced or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("path").alias("n"), F.sum(mark).alias("marks")).first()
+    return f"{found.n} files, {found.marks or 0}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -9,11 +9,11 @@ their start day, however old.
 
 A *run* applies every pending batch, or the next ``dates_per_run`` of them,
 in one Spark pass; the state after a run is the same as applying its batches
-one at a time, because each row carries its batch date. After the ledger and
-gold are written, the run records its batch dates in a commit log. A run that
-stops before its commit is simply repeated: applying a batch again replaces
-that batch's rows, so nothing is counted twice. The next run resumes with the
-last committed date, of which more rows may have loaded since.
+one at a time, because each row carries its batch date. The last batch date is
+committed in one step with the rows, so a run that stops before leaves nothing
+behind and is simply repeated. The next run resumes with the last committed
+date, of which more rows may have loaded since: applying a batch again replaces
+that batch's rows, so nothing is counted twice.
 
 Finding the pending dates collects the distinct load dates, one value per
 calendar day, which stays small whatever the data size.
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from ridemart.config import RunConfig
 from ridemart.plans import gold as gold_plans
 from ridemart.plans import silver
-from ridemart.sources.tables import path_exists
 from ridemart.streaming.ledger import ActivityLedger
 
 LOAD_DATE = "load_date"
@@ -59,14 +58,9 @@ class IncrementalGold:
         self.config = (self.config or RunConfig()).resolved()
         self.ledger = ActivityLedger(self.spark, self.root, tag=LOAD_DATE, keep_history=True)
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root.rstrip('/')}/commits"
-
     def last_committed(self) -> dt.date | None:
-        if not path_exists(self.spark, self.commits_path):
-            return None
-        return self.spark.read.parquet(self.commits_path).agg(F.max(LOAD_DATE)).first()[0]
+        done = self.ledger.notes.get("last_date")
+        return dt.date.fromisoformat(done) if done else None
 
     def apply(self, raw_rentals: DataFrame, dates: Sequence[dt.date]) -> None:
         """Apply the batches of ``dates`` (in one pass) and commit them."""
@@ -82,9 +76,7 @@ class IncrementalGold:
         joined = gold_plans.joined_trips(
             {**self.dimensions, "bike_rentals": trips}, self.config.normalize_user_plan_key, carry=[LOAD_DATE]
         )
-        self.ledger.apply(joined, F.col(LOAD_DATE))
-        commits = self.spark.createDataFrame([(d,) for d in dates], f"{LOAD_DATE} date")
-        commits.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self.ledger.apply(joined, F.col(LOAD_DATE), last_date=str(max([hi, *filter(None, [self.last_committed()])])))
 
     def refresh(
         self, raw_rentals: DataFrame, through: dt.date | None = None, dates_per_run: int | None = None

@@ -6,17 +6,15 @@ distinct-rider count of a group is not additive. The ledger therefore stores
 the number of trips and their summed whole seconds, and rebuilds the gold
 rows of the days a batch touches from all contributions of those days.
 
-Layout and cost. Ledger, gold and history are Parquet folders partitioned by
-``activity_date``. A batch rewrites only the day partitions its trips start
-on (dynamic partition overwrite), so its cost follows the batch and the
-number of days it touches (late trips touch old days), not the size of the
-stored tables. The scans of the stored ledger are pruned to those days by a
-semi-join on the partition column (dynamic partition pruning).
+Layout and cost. Ledger, gold and history are split by ``activity_date``. A
+batch rewrites only the days its trips start on, so its cost follows the batch
+and the number of days it touches (late trips touch old days), not the size of
+the stored tables.
 
 Idempotence. Rows are tagged with the batch they came from. Applying a batch
-first removes the rows that carry its tags, so a rerun after a failure
-replaces, never adds. The merged rows are staged on shared storage before the
-rewrite, so the rewrite never reads the files it replaces; then they are removed.
+first leaves out the rows that carry its tags, so a rerun replaces, never adds.
+All tables switch to their new days in one step (:mod:`ridemart.sources.parts`):
+after a stop at any point they hold either all of a batch or none of it.
 
 History. Optionally each touched day also keeps one row per (gold keys, tag)
 giving the group's measures as of the end of that tag, which makes the state
@@ -30,13 +28,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridemart.operators.joins import broadcast_if_small
 from ridemart.plans.gold import activity_from_contributions
 from ridemart.schemas import GOLD_COLUMNS, GOLD_KEYS
-from ridemart.sources.tables import Staging, path_exists
+from ridemart.sources.parts import PartedTables
+from ridemart.sources.tables import Staging
 
 PARTITION = "activity_date"
+KEY_TYPES = "activity_date date, city_name string, station_name string, bike_type string, sub_name string"
+MEASURE_TYPES = "total_rentals bigint, average_duration_minutes double, unique_users bigint"
 
 
 @dataclass
@@ -52,17 +54,13 @@ class ActivityLedger:
     keep_history: bool = False
     keys: Sequence[str] = tuple(GOLD_KEYS)
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root.rstrip('/')}/contributions"
+    def __post_init__(self) -> None:
+        self.tables = PartedTables(self.spark, self.root, PARTITION)
 
-    @property
-    def gold_path(self) -> str:
-        return f"{self.root.rstrip('/')}/gold"
-
-    @property
-    def history_path(self) -> str:
-        return f"{self.root.rstrip('/')}/history"
+    def schema(self, columns: str) -> StructType:
+        """The columns after the gold keys; the tag is a date or a batch number."""
+        kind = "date" if self.tag.endswith("date") else "bigint"
+        return StructType.fromDDL(f"{KEY_TYPES}, {columns.format(tag=f'{self.tag} {kind}')}")
 
     # -- writing ------------------------------------------------------------------------
 
@@ -74,35 +72,27 @@ class ActivityLedger:
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("seconds").alias("seconds"))
         )
 
-    def apply(self, joined: DataFrame, tag: Column) -> None:
-        """Merge the joined trip rows of one or more batches; ``tag`` gives each row's batch."""
+    def apply(self, joined: DataFrame, tag: Column, **notes: object) -> None:
+        """Merge the joined trip rows of one or more batches; ``tag`` gives each row's batch.
+
+        ``notes`` are kept with the commit, see :attr:`notes`.
+        """
+        update = self.tables.update()
         with Staging(self.spark) as staging:
             new = staging.save(self.contributions(joined, tag), "new")
-            merged = new
-            if path_exists(self.spark, self.ledger_path):
-                kept = (
-                    self.read_ledger()
-                    .join(broadcast_if_small(new.select(PARTITION).distinct()), PARTITION, "left_semi")
-                    .join(broadcast_if_small(new.select(self.tag).distinct()), self.tag, "left_anti")
-                )
-                merged = staging.save(kept.unionByName(new), "merged")
-            self._overwrite_days(merged, self.ledger_path)
-            per_rider = merged.groupBy(*self.keys, "user_id").agg(
-                F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds")
-            )
-            self._overwrite_days(activity_from_contributions(per_rider, self.keys), self.gold_path)
-            if self.keep_history:
-                self._overwrite_days(self._history(merged), self.history_path)
-
-    def _overwrite_days(self, df: DataFrame, path: str) -> None:
-        """Rewrite the days that ``df`` holds; a large day is written by several tasks."""
-        (
-            df.hint("rebalance", F.col(PARTITION))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(path)
-        )
+            days = [row[0] for row in new.select(PARTITION).distinct().collect()]
+            kept = self.read_ledger(days).join(broadcast_if_small(new.select(self.tag).distinct()), self.tag, "left_anti")
+            merged = update.write("contributions", kept.unionByName(new))
+        per_rider = merged.groupBy(*self.keys, "user_id").agg(F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds"))
+        update.write("gold", activity_from_contributions(per_rider, self.keys))
+        if self.keep_history:
+            update.write("history", self._history(merged))
+        update.commit(**notes)
+
+    @property
+    def notes(self) -> dict:
+        """What the batches applied so far have noted; later notes replace earlier ones of the same name."""
+        return self.tables.state()["notes"]
 
     def _history(self, merged: DataFrame) -> DataFrame:
         """Per (gold keys, tag): the group's measures counting every tag up to that one."""
@@ -130,20 +120,17 @@ class ActivityLedger:
 
     # -- reading ------------------------------------------------------------------------
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path).withColumn(PARTITION, F.col(PARTITION).cast("date"))
-
-    def read_ledger(self) -> DataFrame:
-        return self._read(self.ledger_path)
+    def read_ledger(self, days: Sequence | None = None) -> DataFrame:
+        return self.tables.read("contributions", self.schema("user_id bigint, {tag}, trips bigint, seconds bigint"), days)
 
     def gold(self) -> DataFrame:
-        """The current gold rows."""
-        return self._read(self.gold_path).select(*GOLD_COLUMNS)
+        """The current gold rows; none before the first batch."""
+        return self.tables.read("gold", self.schema(MEASURE_TYPES)).select(*GOLD_COLUMNS)
 
     def gold_as_of(self, tag_value) -> DataFrame:
         """Gold as it stood once every batch up to ``tag_value`` was applied (needs history)."""
         latest = (
-            self._read(self.history_path)
+            self.tables.read("history", self.schema(f"{{tag}}, {MEASURE_TYPES}"))
             .where(F.col(self.tag) <= F.lit(tag_value))
             .groupBy(*self.keys)
             .agg(

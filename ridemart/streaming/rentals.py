@@ -62,7 +62,7 @@ def read_raw_rentals_stream(spark: SparkSession, source: str, settings: StreamSe
     return reader.parquet(source)
 
 
-def _trigger(writer, settings: StreamSettings):
+def with_trigger(writer, settings: StreamSettings):
     if settings.available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=settings.processing_time)
@@ -85,7 +85,7 @@ def start_silver_stream(
         .option("path", target)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, settings).start()
+    return with_trigger(writer, settings).start()
 
 
 def read_silver_stream_output(spark: SparkSession, target: str) -> DataFrame:
@@ -122,4 +122,4 @@ def start_gold_stream(
         .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, settings).start()
+    return with_trigger(writer, settings).start()

@@ -252,8 +252,7 @@ def test_large_days_are_written_by_several_tasks(spark, folder, scratch_dir):
         ledger.apply(joined, F.lit(1).cast("bigint"))
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    written = [f for f in os.listdir(f"{ledger.gold_path}/activity_date=2024-03-05") if f.startswith("part-")]
-    assert len(written) > 1
+    assert ledger.gold().select(F.input_file_name()).distinct().count() > 1
     assert ledger.gold().count() == 200_000
 
 
