@@ -96,10 +96,13 @@ def table_full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
 
 
 def layout_key_lookup(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
-    """Store silver trips by rental ID, with bloom filters on the other lookup keys."""
-    cfg = _config(as_of, on_error)
+    """Store silver trips by rental ID, and once more clustered on all lookup keys."""
+    cfg, store = _config(as_of, on_error), TableStore(spark)
+    built_from = _source(spark, folder, cfg)
     rows = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), cfg)
-    return TableStore(spark).refresh(rows, ANALYTICS, "silver_bike_rentals_by_id", refresh.TRIPS_BY_ID, built_from=_source(spark, folder, cfg))
+    by_id = store.refresh(rows, ANALYTICS, "silver_bike_rentals_by_id", refresh.TRIPS_BY_ID, built_from=built_from)
+    store.refresh(by_id, ANALYTICS, "silver_bike_rentals_by_keys", refresh.TRIPS_BY_KEYS, built_from=built_from)
+    return by_id
 
 
 def layout_time_range(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
@@ -326,6 +329,16 @@ def approx_unique_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     return gold_plans.approx_activity(_joined(spark, folder, as_of, on_error))
 
 
+def riders_at_any_grain(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, on_error: str = "raise") -> DataFrame:
+    """Distinct riders per month and region, from summaries that are stored once per state of the raw files."""
+    cfg, store, name = _config(as_of, on_error), TableStore(spark), f"{GOLD_TABLE}_riders"
+    built_from = _source(spark, folder, cfg)
+    if store.built_from(ANALYTICS, name) != built_from:
+        joined = gold_plans.joined_trips(_silver(spark, folder, cfg), carry_city=["region"])
+        store.refresh(gold_plans.rider_summaries(joined), ANALYTICS, name, refresh.gold_layout(cfg), built_from=built_from)
+    return gold_plans.riders_at_any_grain(store.read(ANALYTICS, name))
+
+
 def station_flow_balance(spark: SparkSession, folder: str, on_error: str = "raise") -> DataFrame:
     """Departures, arrivals and net flow per station and day, from silver trips."""
     rentals = silver.silver_bike_rentals(_raw(spark, folder, "bike_rentals"), _config(on_error=on_error))

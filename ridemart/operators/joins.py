@@ -12,6 +12,8 @@ runtime sizes, and whose skewed partitions it splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,9 @@ def with_start_station(df: DataFrame, stations: DataFrame, broadcast: bool = Tru
     return df.join(st, "start_station_id", "inner")
 
 
-def with_city(df: DataFrame, cities: DataFrame, broadcast: bool = True) -> DataFrame:
-    """Attach the city name (join on ``city_id``)."""
-    c = cities.select("city_id", "city_name")
+def with_city(df: DataFrame, cities: DataFrame, broadcast: bool = True, columns: Sequence[str] = ("city_name",)) -> DataFrame:
+    """Attach the city name, or other ``columns`` of the city (join on ``city_id``)."""
+    c = cities.select("city_id", *columns)
     if broadcast:
         c = broadcast_if_small(c)
     return df.join(c, "city_id", "inner")
@@ -81,8 +83,7 @@ def rider_plans(users: DataFrame, subscriptions: DataFrame, normalize_user_plan_
     return with_plan(u, subscriptions).select("user_id", "sub_name")
 
 
-def station_cities(stations: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per (station row, matching city row): ``station_id``, ``station_name``, ``city_name``."""
-    return with_city(stations.select("station_id", "station_name", "city_id"), cities).select(
-        "station_id", "station_name", "city_name"
-    )
+def station_cities(stations: DataFrame, cities: DataFrame, columns: Sequence[str] = ("city_name",)) -> DataFrame:
+    """One row per (station row, matching city row): ``station_id``, ``station_name``, then the city's ``columns``."""
+    located = with_city(stations.select("station_id", "station_name", "city_id"), cities, columns=columns)
+    return located.select("station_id", "station_name", *columns)

@@ -40,21 +40,21 @@ def trip_seconds(df: DataFrame) -> DataFrame:
 
 
 def joined_trips(
-    silver: dict[str, DataFrame], normalize_user_plan_key: bool = False, carry: Sequence[str] = ()
+    silver: dict[str, DataFrame], normalize_user_plan_key: bool = False, carry: Sequence[str] = (), carry_city: Sequence[str] = ()
 ) -> DataFrame:
     """Every trip joined to its rider, plan, bike, start station and city.
 
     One row per matching combination (inner joins, duplicates multiply):
     ``activity_date``, ``city_name``, ``station_name``, ``bike_type``,
     ``sub_name``, ``user_id``, ``duration_minutes``, ``seconds``, then the
-    trip columns named in ``carry``.
+    trip columns named in ``carry`` and the city columns named in ``carry_city``.
     """
     trips = silver["bike_rentals"].select(
         "user_id", "bike_id", "start_station_id", "start_ts", "end_ts", "duration_minutes", *carry
     )
     riders = joins.rider_plans(silver["user_accounts"], silver["subscriptions"], normalize_user_plan_key)
     stations = joins.broadcast_if_small(
-        joins.station_cities(silver["bike_stations"], silver["cities"]).withColumnRenamed(
+        joins.station_cities(silver["bike_stations"], silver["cities"], ["city_name", *carry_city]).withColumnRenamed(
             "station_id", "start_station_id"
         )
     )
@@ -65,7 +65,7 @@ def joined_trips(
         .join(bikes, "bike_id", "inner")
         .transform(trip_seconds)
         .withColumn("activity_date", conv.activity_day(F.col("start_ts")))
-        .select(*GOLD_KEYS, "user_id", "duration_minutes", "seconds", *carry)
+        .select(*GOLD_KEYS, "user_id", "duration_minutes", "seconds", *carry, *carry_city)
     )
 
 
@@ -151,3 +151,26 @@ def approx_activity(joined: DataFrame, lg_config_k: int = 14) -> DataFrame:
         "total_rentals",
         F.least(F.greatest(F.col("estimate"), F.lit(1)), F.col("total_rentals")).alias("unique_users_approx"),
     )
+
+
+def rider_summaries(joined: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Trips and a sketch of the riders per gold row and ``region``; sketches can be merged, distinct counts can't."""
+    return joined.groupBy(*GOLD_KEYS, "region").agg(
+        F.count(F.lit(1)).alias("total_rentals"), F.hll_sketch_agg("user_id", lg_config_k).alias("riders")
+    )
+
+
+def riders_at_any_grain(summaries: DataFrame) -> DataFrame:
+    """Trips and approximate distinct riders per month and region, per month, per region and over everything.
+
+    Reads the stored summaries only. The error stays under 5% (its standard error is under 1%).
+    """
+    months = summaries.withColumn("activity_month", F.trunc("activity_date", "month"))
+    merged = months.cube("activity_month", "region").agg(
+        F.grouping_id().alias("rolled_up"), F.sum("total_rentals").alias("total_rentals"), F.hll_sketch_estimate(F.hll_union_agg("riders")).alias("riders")
+    )
+    grain = F.element_at(F.array(*map(F.lit, ("month_region", "month", "region", "all"))), F.col("rolled_up").cast("int") + 1)
+    return merged.select(
+        grain.alias("grain"), "activity_month", "region", "total_rentals",
+        F.least(F.greatest("riders", F.lit(1)), "total_rentals").alias("unique_users_approx"),
+    )

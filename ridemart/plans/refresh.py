@@ -20,7 +20,7 @@ from ridemart.plans import gold as gold_plans
 from ridemart.plans import quality
 from ridemart.plans.silver import build_silver
 from ridemart.schemas import GOLD_TABLE, RAW_TABLES, silver_table_name
-from ridemart.sources.tables import KeyLayout, Layout, Staging, TableStore, TimeLayout, read_raw_table
+from ridemart.sources.tables import ClusteredLayout, KeyLayout, Layout, Staging, TableStore, TimeLayout, read_raw_table
 
 
 def silver_layouts(config: RunConfig) -> dict[str, Layout]:
@@ -37,6 +37,8 @@ def silver_layouts(config: RunConfig) -> dict[str, Layout]:
 
 #: Trips in the order of their ID, for lookups of single trips.
 TRIPS_BY_ID = KeyLayout("rental_id", ("user_id", "bike_id", "start_station_id"), then_by=("start_ts",))
+#: Trips for lookups on any one of their keys, each of which skips part of the files.
+TRIPS_BY_KEYS = ClusteredLayout(("start_station_id", "bike_id", "user_id", "rental_id"))
 #: Trips in the order of their start station, then ``rental_id``; bloom filters on the other lookup keys.
 TRIPS_BY_STATION = KeyLayout("start_station_id", ("rental_id", "user_id", "bike_id"), then_by=("rental_id",))
 

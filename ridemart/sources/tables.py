@@ -18,6 +18,8 @@ Stored layouts stand in for the secondary indexes of a row store:
   covers a narrow time span and a range filter skips the others. Optionally
   the table is also partitioned into folders by a column (a date), which turns
   the range filter into folder pruning once one value fills a file.
+* :class:`ClusteredLayout` arranges a table for lookups on any one of several
+  keys, none of which comes first.
 """
 
 from __future__ import annotations
@@ -106,7 +108,35 @@ class TimeLayout:
         return writer
 
 
-Layout = KeyLayout | TimeLayout
+@dataclass(frozen=True)
+class ClusteredLayout:
+    """Arrange a stored table for lookups on any one of several numeric ``keys``.
+
+    Each key's range is cut into ``2 ** bits`` equal slices, and rows are sorted by the interleaved bits of their
+    slices. A file then covers a part of every key's range instead of one key's only, and a lookup skips the others.
+    """
+
+    keys: tuple[str, ...]
+    bits: int = 4
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        ends = df.agg(*(end(key).alias(f"{end.__name__}_{key}") for key in self.keys for end in (F.min, F.max))).first()
+        place = F.lit(0)
+        for i, key in enumerate(self.keys):
+            low, high = ends[f"min_{key}"] or 0, ends[f"max_{key}"] or 0
+            piece = F.coalesce(F.floor((F.col(key) - low) * (1 << self.bits) / (high - low + 1)), F.lit(0)).cast("int")
+            for bit in range(self.bits):
+                place = place + F.shiftleft(F.shiftright(piece, bit).bitwiseAND(1), bit * len(self.keys) + i)
+        order = ["place", *self.keys]
+        return df.withColumn("place", place).repartitionByRange(*order).sortWithinPartitions(*order).drop("place")
+
+    def configure(self, writer: DataFrameWriter) -> DataFrameWriter:
+        for c in self.keys:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+        return writer
+
+
+Layout = KeyLayout | TimeLayout | ClusteredLayout
 
 
 @dataclass(frozen=True)

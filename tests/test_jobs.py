@@ -69,7 +69,10 @@ ROWS = {
         for n, (role, column, value) in enumerate([("manager_lyon", "city_name", "Lyon"), ("marketing_user", None, None), ("a-b", "bike_type", "cargo")])
     ],
     "catalog_tables": [(*GOLD, True), ("analytics", "silver_cities", False)],
-    "access_requests": [],
+    "access_requests": [
+        (n, at(9), role, "analytics", table, privilege)
+        for n, (role, table, privilege) in enumerate([("manager_lyon", None, "USAGE"), ("other", None, "CREATE"), *((role, GOLD[1], "SELECT") for role in ("manager_lyon", "left", None))])
+    ],
 }
 
 
@@ -103,6 +106,32 @@ EXPECTED = {
     "hourly_station_demand": [(100, 0, 1), (100, 8, 3), (102, 9, 1), (999, 8, 1)],
     "station_pair_trips": [(100, 101, 4, 10.0, 4), (102, 100, 1, 30.0, 1), (999, 101, 1, 10.0, 1)],
     "rider_activity_cohorts": [(dt.date(2024, 1, 1), dt.date(2024, 3, 1), 1, 1, 1.0), (dt.date(2024, 2, 1), dt.date(2024, 3, 1), 1, 1, 1.0)],
+    "silver_user_accounts": [
+        *[(1, dt.date(1990, 1, 1), dt.date(2024, 1, 1), "plan_a")] * 2, (2, dt.date(1991, 2, 3), dt.date(2024, 2, 1), "plan_b"), (6, None, dt.date(2025, 1, 1), "PLAN_A"),
+    ],
+    "silver_bikes": [(10, "electric", "m", dt.date(2023, 1, 1), "active"), (11, "cargo", "m", None, "active")],
+    "project_columns": [(row[0], *row[2:]) for row in ROWS["user_accounts"]],
+    "filter_required_fields": [row for row in ROWS["user_accounts"] if row[0] != 4],
+    "join_users_subscriptions": [*[(1, "plan_a", "Basic")] * 2, (2, "plan_b", "Island")],
+    "join_stations_cities": [(100, 1, "Lyon"), (101, 1, "Lyon"), (102, 2, "LYON")],
+    "out_of_scope_users": [(2, dt.date(1991, 2, 3), dt.date(2024, 2, 1), "plan_b")],
+    "out_of_scope_share": [(1, 4, 25.0)],
+    "audit_schema_privileges": [(0, "manager_lyon", "analytics", "USAGE", True), (1, "other", "analytics", "CREATE", False)],
+    "audit_table_privileges": [(2, "manager_lyon", *GOLD, "SELECT", True), (3, "left", *GOLD, "SELECT", False), (4, None, *GOLD, "SELECT", False)],
+    "access_request_decisions": [(0, True), (1, False), (2, True), (3, False), (4, False)],
+    "agg_total_rentals": [LYON[:6], OTHER[:6]],
+    "agg_average_duration": [(*LYON[:5], 10.0), (*OTHER[:5], 30.0)],
+    "agg_unique_users": [(*LYON[:5], 1), (*OTHER[:5], 1)],
+    "daily_rentals": [(DAY, 4), (DAY + dt.timedelta(days=1), 2)],
+    "city_daily_activity": [(DAY, "Lyon", 2, 10.0, 1), (DAY, "LYON", 1, 30.0, 1)],
+    "gold_plan_key_normalized": [(*LYON[:5], 3, 1320 / 180, 2), OTHER],
+    "station_flow_balance": [
+        (DAY, 100, 2, 1, -1), (DAY, 101, 0, 3, 3), (DAY, 102, 1, 0, -1), (DAY, 999, 1, 0, -1),
+        (DAY + dt.timedelta(days=1), 100, 2, 0, -2), (DAY + dt.timedelta(days=1), 101, 0, 2, 2),
+    ],
+    "riders_at_any_grain": [
+        ("month_region", dt.date(2024, 3, 1), "South", 3, 2), ("month", dt.date(2024, 3, 1), None, 3, 2), ("region", None, "South", 3, 2), ("all", None, None, 3, 2),
+    ],
     "full_refresh": [LYON, OTHER],
     "gold_daily_activity": [LYON, OTHER],
     "gold_date_city_slice": [LYON],
@@ -134,6 +163,9 @@ def test_reads_by_date_time_and_rider(spark, folder):
     assert ids(jobs.rentals_key_lookup(spark, folder)) == [1, 2, 4, 8]
     assert ids(jobs.rentals_in_time_range(spark, folder, dt.datetime(2024, 3, 5, 8), dt.datetime(2024, 3, 6))) == [1, 2, 3, 8]
     assert ids(jobs.layout_key_lookup(spark, folder)) == ids(jobs.silver_bike_rentals(spark, folder)) == TRIPS
+    assert jobs.scan_raw_table(spark, folder).count() == len(ROWS["bike_rentals"])
+    minutes = {r.rental_id: r.duration_minutes for r in jobs.silver_bike_rentals(spark, folder).collect()}
+    assert minutes == {1: 10.0, 2: 30.0, 3: 2.0, 4: 60.0, 5: 10.0, 8: 10.0}
 
 
 def test_a_moved_bike_is_found_once(spark, folder):
@@ -196,6 +228,9 @@ def test_lookups_read_few_files(spark, scratch_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     by_time = store.refresh(trips, "layouts", "by_time", refresh.silver_layouts(jobs._config())["bike_rentals"])
     by_station = store.refresh(trips, "layouts", "by_station", refresh.TRIPS_BY_STATION)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    by_keys = store.refresh(trips, "layouts", "by_keys", refresh.TRIPS_BY_KEYS)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.unset("spark.sql.adaptive.enabled")
 
     def files(df):
@@ -206,6 +241,14 @@ def test_lookups_read_few_files(spark, scratch_dir):
     assert files(by_station.where("start_station_id = 33")) <= 2
     assert 2 <= files(by_station.where("start_station_id = 7")) < files(by_station)
 
+    def may_match(key, value):
+        """Files whose range of the key holds the value; Spark opens the others for their statistics only."""
+        ranges = by_keys.groupBy(F.input_file_name()).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        return ranges.where((F.col("low") <= value) & (F.col("high") >= value)).count()
+
+    looked_up = [may_match(key, value) for key, value in (("rental_id", 3500), ("user_id", 5), ("bike_id", 45), ("start_station_id", 33))]
+    assert by_keys.count() == 4000 and max(looked_up) <= 0.6 * files(by_keys), looked_up
+
 
 def test_approximate_riders_do_not_depend_on_the_order(spark):
     trips = spark.range(20000).select(*(F.lit("x").alias(k) for k in gold_plans.GOLD_KEYS), F.col("id").alias("user_id"))
