@@ -1,10 +1,10 @@
-"""Removal of long byte strings that occur more than once, with a growing family of suffix arrays.
+"""Removal of long byte strings that occur more than once.
 
 Only some suffixes are indexed: of every 200-byte string the one that starts at its 32 bytes with the smallest
 hash. Equal strings choose the same suffix, so repeats always meet in the index, which holds one suffix for about
-85 bytes. Documents come in batches. A batch's suffixes are sorted into an array of their own and merge-joined with the
-arrays at hand; then arrays that cover equally many batches merge, so few remain and each suffix is merged a
-logarithmic number of times. Suffixes met twice are candidates, and the strings around them are compared in full.
+85 bytes. Documents come in batches. A batch's suffixes, as sorted hashes, are joined with the levels at hand; then
+levels that cover equally many batches merge. Suffixes met twice are candidates, and the strings around them are
+compared in full.
 """
 
 from __future__ import annotations
