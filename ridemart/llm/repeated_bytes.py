@@ -4,7 +4,7 @@ Only some suffixes are indexed: of every 200-byte string the one that starts at
 hash. Equal strings choose the same suffix, so repeats always meet in the index, which holds one suffix for about
 85 bytes. Documents come in batches. A batch's suffixes, as sorted hashes, are joined with the levels at hand; then
 levels that cover equally many batches merge. Suffixes met twice are candidates, and the strings around them are
-compared in full.
+compared in full. What is found grows with the corpus, so texts meet it in sorted joins and never through a broadcast.
 """
 
 from __future__ import annotations
@@ -190,7 +190,7 @@ def repeated_spans(documents: DataFrame, work: Workspace) -> DataFrame:
     several = kinds.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("whole").alias("done")).filter("n > 1 and not done")
     partly = kinds.join(several, "key").select("run.id", F.struct("key", "run.first", "run.last", (~F.col("whole")).alias("single"), (F.col("n") > GATHERED).alias("many")).alias("run"))
     runs = work.save(partly.groupBy("id").agg(F.collect_list("run").alias("runs")))
-    around = work.save(surroundings(documents, broadcast_if_fits(runs, 64 + 64 * F.size("runs"))))
+    around = work.save(surroundings(documents, runs.hint("merge")))
     few = compare(around.filter("bytes is not null").repartition("key").sortWithinPartitions("key"))
     strings = around.filter("string is not null")
     common = strings.groupBy("key", "string").count().filter("count > 1").drop("count")
@@ -231,6 +231,6 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = carried.join(broadcast_if_fits(found, 64 + 32 * F.size("spans")), "id", "left").select("row", "text", "spans")
+    joined = carried.join(found.hint("merge"), "id", "left").select("row", "text", "spans")
     kind = carried.schema["row"].dataType.simpleString()
     return joined.mapInArrow(run, f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
