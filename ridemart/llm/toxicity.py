@@ -28,7 +28,9 @@ LOOKALIKES = dict(zip("аеорсухкмтвніјѕԁɡαβεικνορτυχ"
 #: Digits and signs written for letters, inside words only.
 SUBSTITUTES = dict(zip("013457@$!|", "oieastasil", strict=True))
 SUBSTITUTED = re.compile(r"(?<=[a-z])[013457@$!|]+(?=[a-z])|\b[013457@$]+(?=[a-z]{2})|(?<=[a-z]{2})[013457]+\b")
-NOT_A_WORD = re.compile(r"[^a-z0-9]+")
+NOT_A_WORD = re.compile(r"[\W_]+")
+#: Chinese characters and Japanese kana, written without spaces: each counts as a word.
+UNSPACED = re.compile(r"([\u3040-\u30ff\u3400-\u9fff])")
 STEMS = range(3, 9)
 
 
@@ -46,8 +48,8 @@ FOLDING = Folding()
 
 
 def fold(text: str) -> str:
-    """Lower-case Latin words with one space around each."""
-    text = text.lower() if text.isascii() else text.translate(FOLDING)
+    """Lower-case words with one space around each; letters of other scripts stay unless they look like Latin ones."""
+    text = text.lower() if text.isascii() else UNSPACED.sub(r" \1 ", text.translate(FOLDING))
     text = SUBSTITUTED.sub(lambda found: "".join(SUBSTITUTES[c] for c in found[0]), text)
     return f" {NOT_A_WORD.sub(' ', text).strip()} "
 

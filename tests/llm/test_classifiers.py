@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from texts import ODD, documents, prose
 
 from ridemart.llm.quality import quality
-from ridemart.llm.toxicity import Lexicon, score_toxicity, toxicity
+from ridemart.llm.toxicity import Lexicon, fit_lexicon, score_toxicity, toxicity
 
 
 def balanced_accuracy(scored, labels, column):
@@ -46,3 +47,11 @@ def test_disguised_terms_endings_and_exceptions(spark):
 def test_long_text_is_normalised_by_length(spark):
     lexicon = Lexicon({"grobb": 3.0}, slope=4.0, offset=-2.0)
     assert lexicon.score("grobb " + prose(1, 4)) > lexicon.score("grobb " + prose(1, 2000))
+
+
+@pytest.mark.parametrize(("clean", "insult"), [("хороший день", " грубляр"), ("يوم جميل", " غربلار"), ("今天天气很好", "咕")])
+def test_terms_of_other_scripts_are_learned(clean, insult):
+    # Made-up insults among plain words.
+    rows = [(f"{clean}{insult * toxic} {prose(i, 5)}", toxic) for i in range(60) for toxic in (0, 1)]
+    lexicon = fit_lexicon(pd.DataFrame(rows, columns=["text", "label"]))
+    assert lexicon.score(f"{prose(900, 5)} {insult}") >= 0.5 > lexicon.score(f"{clean} {prose(901, 5)}")
