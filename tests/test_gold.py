@@ -24,3 +24,22 @@ def test_approximate_riders_stay_within_five_percent(spark, small_dir):
     many = spark.range(0, 300_000).select(F.lit(1).alias("g"), F.col("id").alias("user_id"))
     est = many.agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14))).first()[0]
     assert abs(est - 300_000) <= 0.05 * 300_000
+
+
+def test_tasks_of_the_rider_join_follow_the_trip_files(spark, small_dir, scratch_dir):
+    """Four times the trip files are spread over four times the tasks, whatever the session's shuffle partitions."""
+    silver = jobs._silver(spark, small_dir, CFG)
+    once, fourfold = (f"{scratch_dir}/{name}" for name in ("once", "fourfold"))
+    silver["bike_rentals"].coalesce(1).write.parquet(once)
+    for _ in range(4):
+        silver["bike_rentals"].coalesce(1).write.mode("append").parquet(fourfold)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, str(4 << 20))  # a file with its opening cost fills a split
+    try:
+        joined = [gold_plans.joined_trips({**silver, "bike_rentals": spark.read.parquet(path)}) for path in (once, fourfold)]
+        tasks = [rows.rdd.getNumPartitions() for rows in joined]
+        assert tasks[1] == 4 * tasks[0]
+        assert joined[1].count() == 4 * joined[0].count()
+    finally:
+        spark.conf.set(size, before)
