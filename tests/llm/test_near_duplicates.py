@@ -7,7 +7,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
-from texts import ODD, documents, prose
+from texts import ODD, documents, paired_texts, prose
 
 from ridemart.llm import near_duplicates
 from ridemart.llm.near_duplicates import near_duplicate_classes
@@ -106,6 +106,13 @@ def test_texts_around_a_common_passage(spark):
     assert 1 < len(set(got.values())) < len(texts)
 
 
+def test_pairs_within_a_large_group_of_similar_texts(spark):
+    texts = paired_texts(40)
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == brute_force(texts)
+    assert len(set(got.values())) > 30
+
+
 def test_odd_and_missing_rows(spark):
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, ODD)).collect()}
     assert got == {i: i for i in range(len(ODD))}
