@@ -7,7 +7,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from texts import prose
+from texts import documents, paired_texts, prose
 
 import corpus_pipeline
 
@@ -28,6 +28,11 @@ def folder(spark, tmp_path_factory):
     return place
 
 
+def test_one_of_each_pair_of_similar_texts_stays(spark):
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, paired_texts(40)), "")
+    assert {r.doc_id % 2 for r in kept.collect()} == {0}
+
+
 def test_stages_in_turn(spark, folder, scratch_dir):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, left = docs.columns, {r.doc_id for r in docs.collect()}
