@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ridemart import jobs
+from ridemart.operators import joins
 from ridemart.plans import gold as gold_plans
 
 CFG = jobs._config()
@@ -43,3 +44,19 @@ def test_tasks_of_the_rider_join_follow_the_trip_files(spark, small_dir, scratch
         assert joined[1].count() == 4 * joined[0].count()
     finally:
         spark.conf.set(size, before)
+
+
+def test_tasks_of_the_grouping_follow_the_trip_files(spark, small_dir, scratch_dir):
+    """Groups are counted in as many tasks as trips are joined in, not in the session's number of shuffle partitions."""
+    silver = jobs._silver(spark, small_dir, CFG)
+    stored = f"{scratch_dir}/trips"
+    silver["bike_rentals"].repartition(4).write.parquet(stored)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, str(4 << 20))  # a file with its opening cost fills a split
+    try:
+        copied = {**silver, "bike_rentals": spark.read.parquet(stored)}
+        for grouped in (gold_plans.gold_daily_activity(copied), gold_plans.city_daily_activity(copied)):
+            assert grouped.rdd.getNumPartitions() == 4 * joins.TASKS_PER_SPLIT
+    finally:
+        spark.conf.set(size, before)
