@@ -7,6 +7,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from texts import ODD, documents, paired_texts, prose
 
 from ridemart.llm import near_duplicates
@@ -113,6 +114,20 @@ def test_pairs_within_a_large_group_of_similar_texts(spark):
     assert len(set(got.values())) > 30
 
 
+def test_texts_that_share_many_buckets_meet_in_few(spark):
+    """All pairs with a common bucket come up, most of them far less often than they share one."""
+    texts = paired_texts(12)
+    rows = documents(spark, texts).selectExpr("doc_id id", "text").cache()
+    members = near_duplicates.rarest_shingles(rows, 0.8).withColumn("class", F.col("id")).cache()
+    held = [set() for _ in texts]
+    for row in members.collect():
+        held[row.id].add(row.bucket)
+    shared = {(i, j): len(held[i] & held[j]) for i in range(len(texts)) for j in range(i) if held[i] & held[j]}
+    met = near_duplicates.crossing_pairs(members, near_duplicates.fingerprints(rows), 0.0).collect()  # at 0 no fingerprint is too far
+    assert shared and {(row.a, row.b) for row in met} == set(shared)
+    assert len(met) * 4 < sum(shared.values())
+
+
 def test_odd_and_missing_rows(spark):
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, ODD)).collect()}
     assert got == {i: i for i in range(len(ODD))}
