@@ -64,3 +64,19 @@ def test_passages_that_partly_consist_of_common_words(spark):
     expected = passages_by_brute_force(texts)
     assert sum(n > 0 for n in expected) >= 48
     assert {i: got[i] for i in got if got[i] != expected[i]} == {}
+
+
+def test_passages_that_change_word_by_word_are_one_class(spark):
+    """In each group every text has one more word of a passage changed than the text before, so only neighbours are near-duplicates."""
+    texts = []
+    for group in range(12):
+        passage = prose(6000 + group, 52).split()
+        for i in range(4):
+            changed = [f"changed{at}" if at in (14, 22, 30)[:i] else word for at, word in enumerate(passage)]
+            texts.append(f"{prose(7000 + 4 * group + i, 60)} {' '.join(changed)} {prose(8000 + 4 * group + i, 60)}")
+    texts.append(f"{prose(1, 70)} {prose(2, 60)} {prose(1, 70)}")
+    got = {r.doc_id: r for r in near_duplicate_passages(documents(spark, texts)).collect()}
+    assert [got[i].class_id for i in range(48)] == [i // 4 * 4 for i in range(48)]
+    assert all(got[i].n_links == 3 for i in range(48))
+    assert {i: got[i].n_repeated for i in got} == dict(enumerate(passages_by_brute_force(texts)))
+    assert got[48].n_links == 0, "a text that repeats itself has no link"
